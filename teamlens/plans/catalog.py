@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teamlens.plans import metric_jobs, staging_jobs
+from teamlens.plans import metric_jobs, quality_jobs, refresh, staging_jobs
 
 JOBS = {
     "stage_teams": staging_jobs.stage_teams,
@@ -18,4 +18,19 @@ JOBS = {
     "attendance_rate_30_days": metric_jobs.attendance_rate_30_days,
     "new_vs_returning_members": metric_jobs.new_vs_returning_members,
     "events_per_region": metric_jobs.events_per_region,
+    "check_not_null": quality_jobs.check_not_null,
+    "check_unique": quality_jobs.check_unique,
+    "check_accepted_values": quality_jobs.check_accepted_values,
+    "check_attendance_rate": quality_jobs.check_attendance_rate,
+    "check_daily_active_teams": quality_jobs.check_daily_active_teams,
+    "check_events_per_region": quality_jobs.check_events_per_region,
+    "check_member_counts": quality_jobs.check_member_counts,
+    "reconcile_rsvp_summary": quality_jobs.reconcile_rsvp_summary,
+    "reconcile_rsvp_summary_reverse": quality_jobs.reconcile_rsvp_summary_reverse,
+    "audit_checks": quality_jobs.audit_checks,
+    "load_raw_tables": refresh.load_raw_tables,
+    "refresh_all": refresh.refresh_all,
+    "refresh_selected": refresh.refresh_selected,
+    "publish_marts_views": refresh.publish_marts_views,
+    "export_marts_jdbc": refresh.export_marts_jdbc,
 }

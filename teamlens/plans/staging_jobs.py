@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from teamlens.config import store_root
 from teamlens.operators import staging
+from teamlens.operators.tables import row_counts
 from teamlens.plans.inputs import Inputs
 from teamlens.sources.store import TableStore
 
@@ -57,20 +57,6 @@ def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, root).write_and_read("quarantine", quarantine_rows(Inputs(spark, root)))
 
 
-def row_counts(tables: dict[str, DataFrame], label: str = "relation") -> DataFrame:
-    """One row per table with its row count, all counted by one union aggregate."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias(label), "row_count"
-        )
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def staging_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the four staged tables, repeats included."""
     inp = Inputs(spark, root)
