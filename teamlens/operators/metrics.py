@@ -58,6 +58,9 @@ def status_counts(status: str = "rsvp_status") -> list[F.Column]:
     ]
 
 
+SUMMARY_COLUMNS = ["event_id", "rsvp_date", "accepted_rsvps", "declined_rsvps", "no_response_rsvps"]
+
+
 def rsvp_summary(stg_rsvps: DataFrame) -> DataFrame:
     """Accepted, declined and unanswered RSVP rows per event and UTC response day.
 
@@ -73,9 +76,13 @@ def rsvp_summary(stg_rsvps: DataFrame) -> DataFrame:
     )
 
 
+# Length of the trailing window of the attendance rates: ``as_of`` and the 30 days before it.
+TRAILING_DAYS = 31
+
+
 def trailing_window(as_of: dt.date) -> tuple[int, int]:
     """Epoch-second bounds ``[as_of - 30 days, as_of + 1 day)`` at UTC midnights: 31 days."""
-    return day_start_seconds(as_of, -30), day_start_seconds(as_of, 1)
+    return day_start_seconds(as_of, 1 - TRAILING_DAYS), day_start_seconds(as_of, 1)
 
 
 def in_trailing_window(column: str, as_of: dt.date) -> F.Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teamlens.plans import metric_jobs, quality_jobs, refresh, staging_jobs
+from teamlens.plans import metric_jobs, quality_jobs, refresh, report_jobs, staging_jobs
 
 JOBS = {
     "stage_teams": staging_jobs.stage_teams,
@@ -33,4 +33,41 @@ JOBS = {
     "refresh_selected": refresh.refresh_selected,
     "publish_marts_views": refresh.publish_marts_views,
     "export_marts_jdbc": refresh.export_marts_jdbc,
+    "daily_active_teams_by_country": report_jobs.daily_active_teams_by_country,
+    "monthly_active_teams": report_jobs.monthly_active_teams,
+    "weekly_active_members": report_jobs.weekly_active_members,
+    "approx_daily_active_teams": report_jobs.approx_daily_active_teams,
+    "approx_weekly_active_members": report_jobs.approx_weekly_active_members,
+    "approx_distinct_invitees_per_event": report_jobs.approx_distinct_invitees_per_event,
+    "member_retention_cohorts": report_jobs.member_retention_cohorts,
+    "member_answer_streaks": report_jobs.member_answer_streaks,
+    "hosting_gaps_per_team": report_jobs.hosting_gaps_per_team,
+    "membership_growth_weekly": report_jobs.membership_growth_weekly,
+    "join_week_cohorts": report_jobs.join_week_cohorts,
+    "dormant_teams": report_jobs.dormant_teams,
+    "first_event_lag_per_team": report_jobs.first_event_lag_per_team,
+    "latest_rsvp_answers": report_jobs.latest_rsvp_answers,
+    "event_attendance_latest": report_jobs.event_attendance_latest,
+    "unanswered_upcoming_invites": report_jobs.unanswered_upcoming_invites,
+    "rsvp_running_totals": report_jobs.rsvp_running_totals,
+    "attendance_rate_by_team_30_days": report_jobs.attendance_rate_by_team_30_days,
+    "invite_acceptance_rate_30_days": report_jobs.invite_acceptance_rate_30_days,
+    "trailing_attendance_rate_daily": report_jobs.trailing_attendance_rate_daily,
+    "response_lead_time_stats": report_jobs.response_lead_time_stats,
+    "approx_response_lead_time_quantiles": report_jobs.approx_response_lead_time_quantiles,
+    "team_engagement_summary": report_jobs.team_engagement_summary,
+    "top_teams_per_country": report_jobs.top_teams_per_country,
+    "cross_team_rsvps": report_jobs.cross_team_rsvps,
+    "teams_per_activity": report_jobs.teams_per_activity,
+    "silent_teams": report_jobs.silent_teams,
+    "members_without_rsvps": report_jobs.members_without_rsvps,
+    "admin_share_per_team": report_jobs.admin_share_per_team,
+    "events_per_country_month": report_jobs.events_per_country_month,
+    "events_per_country_activity": report_jobs.events_per_country_activity,
+    "events_per_region_rollup": report_jobs.events_per_region_rollup,
+    "event_time_anomalies": report_jobs.event_time_anomalies,
+    "coordinate_anomalies": report_jobs.coordinate_anomalies,
+    "duplicate_raw_rows": report_jobs.duplicate_raw_rows,
+    "conflicting_rsvp_answers": report_jobs.conflicting_rsvp_answers,
+    "rsvp_answer_history": report_jobs.rsvp_answer_history,
 }
