@@ -70,4 +70,5 @@ JOBS = {
     "duplicate_raw_rows": report_jobs.duplicate_raw_rows,
     "conflicting_rsvp_answers": report_jobs.conflicting_rsvp_answers,
     "rsvp_answer_history": report_jobs.rsvp_answer_history,
+    "cross_team_components": report_jobs.cross_team_components,
 }

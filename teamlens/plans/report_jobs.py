@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teamlens.config import store_root
+from teamlens.config import checkpoint_dir, store_root
 from teamlens.functions.time import day_start_seconds, monday_of
-from teamlens.operators import activity, anomalies, answers, leadtime, metrics, rates, teams
+from teamlens.operators import activity, anomalies, answers, graph, leadtime, metrics, rates, teams
 from teamlens.plans.inputs import Inputs, resolve_as_of
 from teamlens.plans.metric_jobs import rsvps_answered_between
 from teamlens.sources.store import TableStore
@@ -236,3 +236,12 @@ def rsvp_answer_history(spark: SparkSession, root: str) -> DataFrame:
     else:
         history = answers.rsvp_answer_history(staged)
     return store.write_and_read("rsvp_answer_history", history)
+
+
+def cross_team_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of staged teams linked by memberships answering other teams' events."""
+    checkpoint_dir(spark)
+    inp = Inputs(spark, root)
+    return graph.cross_team_components(
+        inp.stg_teams, inp.stg_memberships, inp.stg_events, inp.stg_event_rsvps
+    )

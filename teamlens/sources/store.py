@@ -8,8 +8,8 @@ Nothing is deleted; earlier versions stay readable by name.
 
 Layout under the store root::
 
-    <root>/<table>/v=<version>/part-*.parquet
-    <root>/<table>/_commits/<version>
+    <root>/<table>/v=<folder>/part-*.parquet
+    <root>/<table>/_commits/<version>      (names the folder holding the version)
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ class TableStore:
         fs, commits = self._fs(f"{self.table_dir(name)}/_commits")
         if not fs.exists(commits):
             return []
-        return sorted(status.getPath().getName() for status in fs.listStatus(commits))
+        names = (status.getPath().getName() for status in fs.listStatus(commits))
+        return sorted(n for n in names if not n.startswith("."))
 
     def current_version(self, name: str) -> str | None:
         versions = self.versions(name)
@@ -52,34 +53,82 @@ class TableStore:
     def version_path(self, name: str, version: str) -> str:
         return f"{self.table_dir(name)}/v={version}"
 
+    def folder_of(self, name: str, version: str) -> str:
+        """Data folder of a committed version, as recorded in its commit marker."""
+        fs, marker = self._fs(f"{self.table_dir(name)}/_commits/{version}")
+        stream = fs.open(marker)
+        try:
+            folder = stream.readUTF()
+        finally:
+            stream.close()
+        return self.version_path(name, folder)
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no stored table {name} under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, version))
+        return self.spark.read.parquet(self.folder_of(name, version))
+
+    def upsert(self, name: str, rows: DataFrame, keys: list[str], version: str) -> bool:
+        """Replace the rows of ``keys`` present in ``rows`` and add new keys, as version ``version``.
+
+        Returns False, changing nothing, when ``version`` was committed before,
+        so replaying a stream batch is a no-op.
+        """
+        if self.has_version(name, version):
+            return False
+        current = self.read(name) if self.exists(name) else None
+        merged = rows if current is None else current.join(
+            rows.select(*keys), keys, "left_anti"
+        ).unionByName(rows)
+        self.write(name, merged, version=version)
+        return True
+
+    def has_version(self, name: str, version: str) -> bool:
+        fs, marker = self._fs(f"{self.table_dir(name)}/_commits/{version}")
+        return bool(fs.exists(marker))
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Replace table ``name`` by ``df`` in full; returns the committed version."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def has_tag(self, name: str, tag: str) -> bool:
+        return any(v.endswith(f"-{tag}") for v in self.versions(name))
+
+    def read_all(self, name: str) -> DataFrame | None:
+        """Union of every committed version, for tables that grow by one version per batch."""
+        versions = self.versions(name)
+        if not versions:
+            return None
+        return self.spark.read.parquet(*[self.folder_of(name, v) for v in versions])
+
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        version: str | None = None,
+        tag: str | None = None,
+    ) -> str:
+        """Replace table ``name`` by ``df`` in full; returns the committed version.
+
+        Data goes to a fresh folder; the version is committed by renaming a
+        marker naming that folder into ``_commits``, which is atomic.  A
+        caller-chosen ``version`` (such as a stream's batch number) must sort
+        after the table's earlier versions.  A ``tag`` (such as a batch id) is
+        recorded in the version name, so :meth:`has_tag` can tell later that
+        this write was committed.
+        """
+        version = version or f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
+        folder = f"{version}.{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(name, version))
-        fs, marker = self._fs(f"{self.table_dir(name)}/_commits/{version}")
-        fs.create(marker, False).close()
+        writer.parquet(self.version_path(name, folder))
+        commits = f"{self.table_dir(name)}/_commits"
+        fs, pending = self._fs(f"{commits}/.pending-{uuid.uuid4().hex}")
+        out = fs.create(pending, False)
+        out.writeUTF(folder)
+        out.close()
+        if not fs.rename(pending, self._Path(f"{commits}/{version}")):
+            raise FileExistsError(f"version {version} of {name} was committed by another writer")
         return version
 
     def write_and_read(self, name: str, df: DataFrame) -> DataFrame:
         return self.read(name, self.write(name, df))
-
-    def mark(self, name: str, marker: str) -> bool:
-        """Record ``marker`` for ``name`` once; False when it was recorded before."""
-        fs, path = self._fs(f"{self.table_dir(name)}/_applied/{marker}")
-        if fs.exists(path):
-            return False
-        fs.create(path, False).close()
-        return True
-
-    def has_mark(self, name: str, marker: str) -> bool:
-        fs, path = self._fs(f"{self.table_dir(name)}/_applied/{marker}")
-        return bool(fs.exists(path))
