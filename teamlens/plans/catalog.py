@@ -71,4 +71,7 @@ JOBS = {
     "conflicting_rsvp_answers": report_jobs.conflicting_rsvp_answers,
     "rsvp_answer_history": report_jobs.rsvp_answer_history,
     "cross_team_components": report_jobs.cross_team_components,
+    "rsvp_acceptance_model": report_jobs.rsvp_acceptance_model,
+    "weekly_rsvp_forecast": report_jobs.weekly_rsvp_forecast,
+    "event_no_show_risk": report_jobs.event_no_show_risk,
 }

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamlens.config import checkpoint_dir, store_root
 from teamlens.functions.time import day_start_seconds, monday_of
-from teamlens.operators import activity, anomalies, answers, graph, leadtime, metrics, rates, teams
+from teamlens.operators import (
+    activity,
+    anomalies,
+    answers,
+    graph,
+    leadtime,
+    metrics,
+    models,
+    rates,
+    teams,
+)
 from teamlens.plans.inputs import Inputs, resolve_as_of
 from teamlens.plans.metric_jobs import rsvps_answered_between
 from teamlens.sources.store import TableStore
@@ -245,3 +255,25 @@ def cross_team_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.cross_team_components(
         inp.stg_teams, inp.stg_memberships, inp.stg_events, inp.stg_event_rsvps
     )
+
+
+def rsvp_acceptance_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Acceptance probability of each open invitation, from a model fit on answers up to ``as_of``."""
+    inp = Inputs(spark, root)
+    return models.rsvp_acceptance_scores(
+        inp.stg_event_rsvps, inp.stg_events, inp.stg_teams, resolve_as_of(spark, as_of)
+    )
+
+
+def weekly_rsvp_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Answers per country forecast for the four weeks after the week of ``as_of``."""
+    inp = Inputs(spark, root)
+    return models.weekly_rsvp_forecast(
+        inp.stg_event_rsvps, inp.stg_events, inp.stg_teams, resolve_as_of(spark, as_of)
+    )
+
+
+def event_no_show_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Expected withdrawals of accepted invitees for events of the four weeks after ``as_of``."""
+    inp = Inputs(spark, root)
+    return models.event_no_show_risk(inp.stg_event_rsvps, inp.stg_events, resolve_as_of(spark, as_of))
