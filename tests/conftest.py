@@ -21,6 +21,7 @@ def spark():
         .appName("teamlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
@@ -32,6 +33,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session", name="data_dir")
+def _data_dir() -> Path:
+    return data_dir()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_dir() / "sf0.01")
