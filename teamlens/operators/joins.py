@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest side, by Catalyst's size estimate in bytes, shipped whole to every executor.
+BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` from file sizes and statistics; runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The probe reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unhinted and joins by shuffle; adaptive execution may still broadcast it
-    if its measured size is small.
+
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` only when its estimated size is at most ``max_bytes``.
+
+    A larger side is returned unhinted and joins by shuffle; adaptive
+    execution may still broadcast it if its measured size turns out small.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamlens.config import apply_session_defaults
 from teamlens.operators import staging
-from teamlens.sources.raw import read_raw_tables
+from teamlens.sources.raw import read_raw_table
 
 # Reporting date of dated jobs when the caller gives none and the session sets
 # no ``spark.teamlens.as_of`` (ISO date).
@@ -28,24 +28,40 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
 class Inputs:
     """The five raw tables of ``root`` and lazily defined staged tables.
 
-    Staged tables are plans, not data: each use is optimized with the query
-    that reads it, so filters and column pruning reach the raw scans.
+    A raw table is opened, and its schema checked, the first time a query
+    uses it.  Staged tables are plans, not data: each use is optimized with
+    the query that reads it, so filters and column pruning reach the raw
+    scans.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         apply_session_defaults(spark)
         self.spark = spark
         self.root = root
-        raw = read_raw_tables(spark, root)
-        self.country_codes: DataFrame = raw["country_codes"]
-        self.teams: DataFrame = raw["teams"]
-        self.memberships: DataFrame = raw["memberships"]
-        self.team_events: DataFrame = raw["team_events"]
-        self.event_rsvps: DataFrame = raw["event_rsvps"]
 
     def raw(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def country_codes(self) -> DataFrame:
+        return read_raw_table(self.spark, self.root, "country_codes")
+
+    @cached_property
+    def teams(self) -> DataFrame:
+        return read_raw_table(self.spark, self.root, "teams")
+
+    @cached_property
+    def memberships(self) -> DataFrame:
+        return read_raw_table(self.spark, self.root, "memberships")
+
+    @cached_property
+    def team_events(self) -> DataFrame:
+        return read_raw_table(self.spark, self.root, "team_events")
+
+    @cached_property
+    def event_rsvps(self) -> DataFrame:
+        return read_raw_table(self.spark, self.root, "event_rsvps")
+
     @cached_property
     def stg_teams(self) -> DataFrame:
         return staging.stage_teams(self.teams, self.country_codes)

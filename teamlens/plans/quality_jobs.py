@@ -12,12 +12,12 @@ from teamlens.plans.checks import CHECKS, failure_counts, metric_tables
 from teamlens.plans.inputs import Inputs, resolve_as_of
 from teamlens.plans.metric_jobs import attendance_rate_30_days as _rate
 from teamlens.plans.metric_jobs import new_vs_returning_members as _weekly
+from teamlens.schemas import STAGED_TABLES
 
 
 def checked_tables(inp: Inputs, as_of: dt.date) -> dict[str, DataFrame]:
     """Every relation a check reads: two raw inputs, four staged tables, five metrics."""
-    staged = {name: inp.staged(name) for name in
-              ("stg_teams", "stg_memberships", "stg_events", "stg_event_rsvps")}
+    staged = {name: inp.staged(name) for name in STAGED_TABLES}
     return {
         "country_codes": inp.country_codes,
         "memberships": inp.memberships,
@@ -96,6 +96,10 @@ def reconcile_rsvp_summary_reverse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """All 29 checks over the current tables, without storing anything: failures per check."""
+    """All 29 checks over the current tables, without storing anything: failures per check.
+
+    The checks run as one job: checks of one relation share an aggregate,
+    and identical shuffles of the staged tables are reused across checks.
+    """
     tables = checked_tables(Inputs(spark, root), resolve_as_of(spark, as_of))
     return failure_counts(CHECKS, tables)
