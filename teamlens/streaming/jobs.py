@@ -9,6 +9,7 @@ checkpoint and processes only files not yet seen.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,23 +19,57 @@ from teamlens.sources.store import TableStore
 from teamlens.streaming import rsvps as s
 
 
+_STATIC: list[DataFrame] = []
+
+
 def _routed(spark: SparkSession, root: str, source_dir: str) -> DataFrame:
+    """Raw RSVPs streamed from ``source_dir`` and routed against the staged parents of ``root``.
+
+    The parents' per-key row counts are persisted while the stream runs, so
+    micro-batches do not recompute them.
+    """
     apply_session_defaults(spark)
     inp = Inputs(spark, root)
+    events = inp.stg_events.select("event_id").persist()
+    members = inp.stg_memberships.select("membership_id").persist()
+    _STATIC.extend([events, members])
     raw = s.read_stream(spark, source_dir, "event_rsvps")
-    return s.route_rsvps(raw, inp.stg_events, inp.stg_memberships)
-
-
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return s.route_rsvps(raw, events, members)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Start streams with one state partition per default task slot.
+
+    A stream fixes its number of shuffle (and state) partitions at its first
+    start and keeps it across restarts; the cluster's default parallelism
+    suits the state store better than a batch-oriented setting.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _run(spark: SparkSession, start) -> None:
+    try:
+        with _state_partitions(spark):
+            query = start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        while _STATIC:
+            _STATIC.pop().unpersist()
 
 
 def stage_rsvp_stream(spark: SparkSession, root: str, source_dir: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stage streamed RSVPs; returns the stored staged rows and the stored quarantine."""
     out = f"{work_dir}/routed"
-    _run(s.start_staging(_routed(spark, root, source_dir), out, f"{work_dir}/_checkpoints/routed"))
+    _run(spark, lambda: s.start_staging(_routed(spark, root, source_dir), out, f"{work_dir}/_checkpoints/routed"))
     stored = spark.read.parquet(out)
     return s.staged_rows(stored), s.quarantined_rows(stored)
 
@@ -43,7 +78,7 @@ def maintain_rsvp_summary(spark: SparkSession, root: str, source_dir: str, work_
     """Keep the RSVP summary current over streamed RSVPs; returns the maintained table."""
     store = TableStore(spark, work_dir)
     staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(s.start_summary(staged, store, "rsvp_summary", f"{work_dir}/_checkpoints/rsvp_summary"))
+    _run(spark, lambda: s.start_summary(staged, store, "rsvp_summary", f"{work_dir}/_checkpoints/rsvp_summary"))
     return store.read("rsvp_summary")
 
 
@@ -51,7 +86,7 @@ def maintain_latest_answers(spark: SparkSession, root: str, source_dir: str, wor
     """Keep each membership's current answer per event over streamed RSVPs."""
     store = TableStore(spark, work_dir)
     staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(s.start_latest_answers(staged, store, "latest_rsvp_answers", f"{work_dir}/_checkpoints/latest"))
+    _run(spark, lambda: s.start_latest_answers(staged, store, "latest_rsvp_answers", f"{work_dir}/_checkpoints/latest"))
     return store.read("latest_rsvp_answers")
 
 
@@ -60,7 +95,7 @@ def maintain_daily_active_teams(spark: SparkSession, source_dir: str, work_dir:
     apply_session_defaults(spark)
     store = TableStore(spark, work_dir)
     raw_events = s.read_stream(spark, source_dir, "team_events")
-    _run(s.start_daily_active_teams(raw_events, store, "daily_active_teams",
+    _run(spark, lambda: s.start_daily_active_teams(raw_events, store, "daily_active_teams",
                                     f"{work_dir}/_checkpoints/daily_active_teams"))
     return store.read("daily_active_teams")
 
@@ -72,7 +107,7 @@ def maintain_new_vs_returning(
     as_of = resolve_as_of(spark, as_of)
     store = TableStore(spark, work_dir)
     staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(s.start_new_vs_returning(staged, store, "new_vs_returning_members",
+    _run(spark, lambda: s.start_new_vs_returning(staged, store, "new_vs_returning_members",
                                   f"{work_dir}/_checkpoints/new_vs_returning", as_of))
     return store.read("new_vs_returning_members")
 
@@ -83,7 +118,7 @@ def counts_with_watermark(
     """Daily status counts finalized after ``lateness``; rows arriving later are dropped."""
     out = f"{work_dir}/daily_counts"
     staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(s.start_counts_with_watermark(staged, out, f"{work_dir}/_checkpoints/daily_counts", lateness))
+    _run(spark, lambda: s.start_counts_with_watermark(staged, out, f"{work_dir}/_checkpoints/daily_counts", lateness))
     return spark.read.parquet(out)
 
 
@@ -93,6 +128,6 @@ def quarantine_alerts(
     """Rejected rows by reason per micro-batch, with an alert above ``threshold`` rejected share."""
     store = TableStore(spark, work_dir)
     routed = _routed(spark, root, source_dir)
-    _run(s.start_quarantine_alerts(routed, store, "quarantine_alerts",
+    _run(spark, lambda: s.start_quarantine_alerts(routed, store, "quarantine_alerts",
                                    f"{work_dir}/_checkpoints/quarantine_alerts", threshold))
     return store.read_all("quarantine_alerts")
