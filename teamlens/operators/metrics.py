@@ -144,30 +144,43 @@ def weekly_new_and_active(stg_rsvps: DataFrame, last_week: dt.date | None = None
     )
 
 
+def fill_weeks(weekly: DataFrame, last_week: dt.date) -> DataFrame:
+    """New and returning counts for every Monday from the first week of ``weekly`` through ``last_week``.
+
+    ``weekly`` has one row per active week (bounded by the time span), so it
+    folds into one row holding a week-to-counts map; the series is exploded
+    from that row and looked up in the map.  The input is read once, where a
+    join of the series with ``weekly`` would compute ``weekly`` twice.
+    """
+    folded = weekly.agg(
+        F.min("week_start_date").alias("first"),
+        F.map_from_entries(
+            F.collect_list(F.struct("week_start_date", F.struct("new_members", "active_members")))
+        ).alias("by_week"),
+    )
+    series = folded.select(
+        F.explode(week_series(F.col("first"), F.lit(last_week))).alias("week_start_date"), "by_week"
+    )
+    counts = F.col("by_week")[F.col("week_start_date")]
+    return series.select(
+        "week_start_date",
+        F.coalesce(counts["new_members"], F.lit(0)).alias("new_event_participants_this_week"),
+        F.coalesce(counts["active_members"] - counts["new_members"], F.lit(0)).alias(
+            "returning_event_participants_this_week"
+        ),
+    )
+
+
 def new_vs_returning_members(stg_rsvps: DataFrame, as_of: dt.date) -> DataFrame:
     """New and returning answering memberships per Monday week, empty weeks filled with zeros.
 
     Weeks run from the earliest first answer through the week of ``as_of``.
     Answers after that week are ignored; returning means an earlier first
     week, however long the gap.  The weekly totals are reduced to one row per
-    week before the week series is joined to them.
+    week before the week series is filled in.
     """
     last_week = monday_of(as_of)
-    weekly = weekly_new_and_active(stg_rsvps, last_week)
-    series = weekly.agg(F.min("week_start_date").alias("first")).select(
-        F.explode(week_series(F.col("first"), F.lit(last_week))).alias("week_start_date")
-    )
-    return (
-        series.join(weekly, "week_start_date", "left")
-        .select(
-            "week_start_date",
-            F.coalesce(F.col("new_members"), F.lit(0)).alias("new_event_participants_this_week"),
-            F.coalesce(F.col("active_members") - F.col("new_members"), F.lit(0)).alias(
-                "returning_event_participants_this_week"
-            ),
-        )
-        .orderBy("week_start_date")
-    )
+    return fill_weeks(weekly_new_and_active(stg_rsvps, last_week), last_week).orderBy("week_start_date")
 
 
 def events_per_team(stg_events: DataFrame) -> DataFrame:

@@ -66,9 +66,10 @@ def invite_acceptance_rate_30_days(
 def trailing_attendance_rate_daily(stg_rsvps: DataFrame) -> DataFrame:
     """The 31-day attendance rate for every day from the first to the last response day.
 
-    Answers are counted per day, the days are filled into a complete
-    calendar, and a 31-row range window sums them: one row per day, so the
-    single window partition is bounded by the time span.
+    Answers are counted per day; the daily counts (one row per day, bounded
+    by the time span) fold into one row holding a day-to-counts map, from
+    which the complete calendar is exploded, and a 31-day range window sums
+    them.  The staged RSVPs are read once.
     """
     daily = (
         stg_rsvps.where(F.col("responded_at").isNotNull())
@@ -78,13 +79,17 @@ def trailing_attendance_rate_daily(stg_rsvps: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
+    folded = daily.agg(
+        F.min("day").alias("lo"),
+        F.max("day").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("day", F.struct("accepted", "rows")))).alias("by_day"),
     )
-    filled = calendar.join(daily, "day", "left").select(
+    calendar = folded.select(F.explode(F.sequence("lo", "hi")).alias("day"), "by_day")
+    counts = F.col("by_day")[F.col("day")]
+    filled = calendar.select(
         "day",
-        F.coalesce("accepted", F.lit(0)).alias("accepted"),
-        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce(counts["accepted"], F.lit(0)).alias("accepted"),
+        F.coalesce(counts["rows"], F.lit(0)).alias("rows"),
         F.unix_date("day").alias("day_number"),
     )
     window = Window.orderBy("day_number").rangeBetween(-(TRAILING_DAYS - 1), 0)

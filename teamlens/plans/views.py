@@ -59,17 +59,22 @@ def metric_view_sql(as_of: dt.date) -> dict[str, str]:
                      count(1) AS active_members
               FROM (SELECT explode(weeks) AS week_start_date, first_week FROM per_member)
               GROUP BY week_start_date
+            ), folded AS (
+              SELECT min(week_start_date) AS first,
+                     map_from_entries(collect_list(struct(week_start_date,
+                                                          struct(new_members, active_members)))) AS by_week
+              FROM weekly
             ), series AS (
               SELECT explode(CASE WHEN first <= DATE'{last_week}'
                                   THEN sequence(first, DATE'{last_week}', INTERVAL 7 DAYS) END)
-                     AS week_start_date
-              FROM (SELECT min(week_start_date) AS first FROM weekly)
+                     AS week_start_date, by_week
+              FROM folded
             )
-            SELECT s.week_start_date,
-                   coalesce(w.new_members, 0) AS new_event_participants_this_week,
-                   coalesce(w.active_members - w.new_members, 0)
+            SELECT week_start_date,
+                   coalesce(by_week[week_start_date].new_members, 0) AS new_event_participants_this_week,
+                   coalesce(by_week[week_start_date].active_members - by_week[week_start_date].new_members, 0)
                      AS returning_event_participants_this_week
-            FROM series s LEFT JOIN weekly w ON s.week_start_date = w.week_start_date""",
+            FROM series""",
         "events_per_region": """
             SELECT t.country_code, CAST(sum(e.team_event_rows) AS BIGINT) AS events_hosted
             FROM (SELECT team_id, count(1) AS team_event_rows FROM stg_events GROUP BY team_id) e

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from teamlens.functions.time import epoch_seconds, monday_of, utc_date, week_series, week_start
+from teamlens.functions.time import epoch_seconds, monday_of, utc_date, week_start
 from teamlens.operators import metrics
 from teamlens.operators.answers import latest_rsvp_answers
 from teamlens.operators.staging import VALID_STATUSES, stage_events
@@ -187,16 +187,7 @@ def weekly_from_member_weeks(member_weeks: DataFrame, as_of: dt.date) -> DataFra
             F.count(F.lit(1)).alias("active_members"),
         )
     )
-    series = weekly.agg(F.min("week_start_date").alias("first")).select(
-        F.explode(week_series(F.col("first"), F.lit(last_week))).alias("week_start_date")
-    )
-    return series.join(weekly, "week_start_date", "left").select(
-        "week_start_date",
-        F.coalesce("new_members", F.lit(0)).alias("new_event_participants_this_week"),
-        F.coalesce(F.col("active_members") - F.col("new_members"), F.lit(0)).alias(
-            "returning_event_participants_this_week"
-        ),
-    )
+    return metrics.fill_weeks(weekly, last_week)
 
 
 def start_new_vs_returning(
