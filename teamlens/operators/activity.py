@@ -176,7 +176,12 @@ def membership_growth_weekly(stg_memberships: DataFrame) -> DataFrame:
 
 
 def join_week_cohorts(stg_memberships: DataFrame, stg_rsvps: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per week through the week of ``as_of``: memberships joining, and earlier joiners answering."""
+    """Per week through the week of ``as_of``: memberships joining, and earlier joiners answering.
+
+    Both weekly tables are one row per week; they fold into one row holding a
+    week-to-counts map from which the full series is exploded, so the
+    memberships are not aggregated a third time for the series' start.
+    """
     last_week = monday_of(as_of)
     joins = join_weeks(stg_memberships)
     joined = joins.groupBy(F.col("join_week").alias("week_start_date")).agg(
@@ -191,17 +196,20 @@ def join_week_cohorts(stg_memberships: DataFrame, stg_rsvps: DataFrame, as_of: d
         .groupBy("week_start_date")
         .agg(F.count(F.lit(1)).alias("returning"))
     )
-    series = joins.agg(F.min("join_week").alias("first")).select(
-        F.explode(week_series(F.col("first"), F.lit(last_week))).alias("week_start_date")
-    )
-    return (
-        series.join(joined, "week_start_date", "left")
-        .join(answering, "week_start_date", "left")
-        .select(
-            "week_start_date",
-            F.coalesce("joined", F.lit(0)).cast("long").alias("joined"),
-            F.coalesce("returning", F.lit(0)).cast("long").alias("returning"),
-        )
+    weekly = joined.join(answering, "week_start_date", "full")
+    folded = weekly.agg(
+        F.min(F.when(F.col("joined").isNotNull(), F.col("week_start_date"))).alias("first"),
+        F.map_from_entries(
+            F.collect_list(F.struct("week_start_date", F.struct("joined", "returning")))
+        ).alias("by_week"),
+    )
+    counts = F.col("by_week")[F.col("week_start_date")]
+    return folded.select(
+        F.explode(week_series(F.col("first"), F.lit(last_week))).alias("week_start_date"), "by_week"
+    ).select(
+        "week_start_date",
+        F.coalesce(counts["joined"], F.lit(0)).cast("long").alias("joined"),
+        F.coalesce(counts["returning"], F.lit(0)).cast("long").alias("returning"),
     )
 
 

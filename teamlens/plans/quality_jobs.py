@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from teamlens.operators import metrics, quality
 from teamlens.operators.tables import union_all
@@ -95,11 +97,26 @@ def reconcile_rsvp_summary_reverse(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile_rsvp_summary_reverse(metrics.rsvp_summary(rsvps), rsvps)
 
 
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("relation", T.StringType()),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("failures", T.LongType()),
+])
+
+
 def audit_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """All 29 checks over the current tables, without storing anything: failures per check.
 
-    The checks run as one job: checks of one relation share an aggregate,
-    and identical shuffles of the staged tables are reused across checks.
+    Most checks read the staged tables (staged RSVPs alone feed seven of
+    them), so the four are persisted, spilling to disk, while the one job
+    computing every count runs; each is then built once instead of once per
+    check.  The report is 29 rows.
     """
-    tables = checked_tables(Inputs(spark, root), resolve_as_of(spark, as_of))
-    return failure_counts(CHECKS, tables)
+    inp = Inputs(spark, root)
+    cached = [inp.staged(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGED_TABLES]
+    try:
+        report = failure_counts(CHECKS, checked_tables(inp, resolve_as_of(spark, as_of))).collect()
+    finally:
+        for df in cached:
+            df.unpersist()
+    return spark.createDataFrame(report, AUDIT_SCHEMA)
