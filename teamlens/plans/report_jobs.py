@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from teamlens.config import checkpoint_dir, store_root
 from teamlens.functions.time import day_start_seconds, monday_of
@@ -236,16 +237,23 @@ def conflicting_rsvp_answers(spark: SparkSession, root: str) -> DataFrame:
 def rsvp_answer_history(spark: SparkSession, root: str) -> DataFrame:
     """Each membership's answers to each event with their validity periods, stored and extended.
 
-    The stored history keeps its closed versions; a refresh adds new versions
-    and closes the ones they supersede.
+    Closed versions (those with an end) are final, so they live in an
+    append-only table: each refresh adds only closed versions not stored
+    before, as one new version of that table, and never rewrites earlier
+    ones.  Open versions are replaced in a second table.  The history is the
+    union of both.
     """
     store = TableStore(spark, store_root(spark, root))
-    staged = Inputs(spark, root).stg_event_rsvps
-    if store.exists("rsvp_answer_history"):
-        history = answers.extend_answer_history(store.read("rsvp_answer_history"), staged)
-    else:
-        history = answers.rsvp_answer_history(staged)
-    return store.write_and_read("rsvp_answer_history", history)
+    history = answers.rsvp_answer_history(Inputs(spark, root).stg_event_rsvps)
+    closed_name, open_name = "rsvp_answer_history_closed", "rsvp_answer_history_open"
+    stored_closed = store.read_all(closed_name)
+    fresh_closed = history.where(~F.col("is_current"))
+    if stored_closed is not None:
+        keys = ["event_id", "membership_id", "valid_from", "rsvp_status"]
+        fresh_closed = fresh_closed.join(stored_closed.select(*keys), keys, "left_anti")
+    store.write(closed_name, fresh_closed)
+    store.write(open_name, history.where(F.col("is_current")))
+    return store.read_all(closed_name).unionByName(store.read(open_name))
 
 
 def cross_team_components(spark: SparkSession, root: str) -> DataFrame:

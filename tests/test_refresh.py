@@ -66,3 +66,25 @@ def test_schema_mismatch_fails_before_storing(spark):
     with pytest.raises(SchemaMismatch):
         refresh.load_raw_tables(spark, bad)
 
+
+
+def test_answer_history_extends_across_refreshes(spark):
+    from teamlens.operators import answers
+    from teamlens.plans.inputs import Inputs
+    from teamlens.plans.report_jobs import rsvp_answer_history
+    from teamlens.schemas import RAW_SCHEMAS
+
+    root = folder(spark, event_rsvps=[])
+    rows = fixtures.rsvps_rows()
+    first, later = rows[:6], rows[6:] + [("r14", "e1", "m1", 0, fixtures.ts("2024-02-20 10:00:00"))]
+    spark.createDataFrame(first, RAW_SCHEMAS["event_rsvps"]).write.mode("append").parquet(
+        f"{root}/event_rsvps.parquet"
+    )
+    before = {tuple(r) for r in rsvp_answer_history(spark, root).where("NOT is_current").collect()}
+    spark.createDataFrame(later, RAW_SCHEMAS["event_rsvps"]).write.mode("append").parquet(
+        f"{root}/event_rsvps.parquet"
+    )
+    after = rsvp_answer_history(spark, root)
+    fresh = answers.rsvp_answer_history(Inputs(spark, root).stg_event_rsvps)
+    assert after.exceptAll(fresh).count() == 0 and fresh.exceptAll(after).count() == 0
+    assert before <= {tuple(r) for r in after.collect()}
