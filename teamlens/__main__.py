@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,9 @@ from teamlens.config import RECOMMENDED_CONF
 from teamlens.plans.catalog import JOBS
 from teamlens.plans.inputs import AS_OF_CONF
 
+# Jobs whose report has a status per node; the command fails when a node fails.
+GATED = ("refresh_all", "refresh_selected")
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="teamlens")
@@ -34,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job in GATED and result.where("status = 'fail'").limit(1).count():
+        sys.exit(1)
 
 
 if __name__ == "__main__":

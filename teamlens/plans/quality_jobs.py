@@ -104,9 +104,10 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def audit_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """All 29 checks over the current tables, without storing anything: failures per check.
+def audit_checks(spark: SparkSession, root: str, as_of=None, only: str | None = None) -> DataFrame:
+    """All 29 checks (or those of relation ``only``) over the current tables: failures per check.
 
+    Nothing is stored or rebuilt.
     Most checks read the staged tables (staged RSVPs alone feed seven of
     them), so the four are persisted, spilling to disk, while the one job
     computing every count runs; each is then built once instead of once per
@@ -115,7 +116,10 @@ def audit_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     inp = Inputs(spark, root)
     cached = [inp.staged(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGED_TABLES]
     try:
-        report = failure_counts(CHECKS, checked_tables(inp, resolve_as_of(spark, as_of))).collect()
+        checks = [c for c in CHECKS if only is None or c.relation == only]
+        if not checks:
+            raise ValueError(f"no checks on relation {only!r}")
+        report = failure_counts(checks, checked_tables(inp, resolve_as_of(spark, as_of))).collect()
     finally:
         for df in cached:
             df.unpersist()

@@ -51,8 +51,9 @@ REPORT_SCHEMA = T.StructType([
 
 
 class _Refresh:
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.date):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date, checks: bool = True):
         apply_session_defaults(spark)
+        self.checks = checks
         self.spark = spark
         self.root = root
         self.as_of = as_of
@@ -84,7 +85,7 @@ class _Refresh:
         return staging.stage_event_rsvps(s("event_rsvps"), s("stg_events"), s("stg_memberships"))
 
     def check(self, node: str, df: DataFrame) -> int:
-        checks = checks_of(node)
+        checks = checks_of(node) if self.checks else []
         if not checks:
             return 0
         tables = {node: df}
@@ -115,9 +116,12 @@ class _Refresh:
         return self.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def refresh_all(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Load, stage and publish everything, checking each node; one status row per node."""
-    return _Refresh(spark, root, resolve_as_of(spark, as_of)).run(ORDER)
+def refresh_all(spark: SparkSession, root: str, as_of=None, checks: bool = True) -> DataFrame:
+    """Load, stage and publish everything, checking each node; one status row per node.
+
+    With ``checks=False`` nothing is gated: every node is built and passes.
+    """
+    return _Refresh(spark, root, resolve_as_of(spark, as_of), checks).run(ORDER)
 
 
 def selection(only: str) -> list[str]:
@@ -128,13 +132,15 @@ def selection(only: str) -> list[str]:
     raise ValueError(f"unknown node or layer {only!r}")
 
 
-def refresh_selected(spark: SparkSession, root: str, only: str = "marts", as_of=None) -> DataFrame:
+def refresh_selected(
+    spark: SparkSession, root: str, only: str = "marts", as_of=None, checks: bool = True
+) -> DataFrame:
     """Rebuild one node or layer from stored inputs and run only its checks.
 
     Unselected inputs are read as stored by an earlier refresh and count as
     passing; a selected node whose stored input is missing is skipped.
     """
-    return _Refresh(spark, root, resolve_as_of(spark, as_of)).run(selection(only))
+    return _Refresh(spark, root, resolve_as_of(spark, as_of), checks).run(selection(only))
 
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:

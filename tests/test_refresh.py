@@ -88,3 +88,15 @@ def test_answer_history_extends_across_refreshes(spark):
     fresh = answers.rsvp_answer_history(Inputs(spark, root).stg_event_rsvps)
     assert after.exceptAll(fresh).count() == 0 and fresh.exceptAll(after).count() == 0
     assert before <= {tuple(r) for r in after.collect()}
+
+
+def test_ungated_build_and_one_relation_audit(spark):
+    root = folder(spark)
+    nodes = report(refresh.refresh_all(spark, root, fixtures.AS_OF, checks=False))
+    assert all(status == "pass" for status, _, _ in nodes.values())
+    assert nodes["stg_event_rsvps"][1] == 10
+    rows = quality_jobs.audit_checks(spark, root, fixtures.AS_OF, only="stg_memberships").collect()
+    assert {(r[1], r[2]) for r in rows} == {
+        ("not_null:membership_id", 0), ("not_null:team_id", 0), ("unique:membership_id", 0),
+        ("accepted_values:role_title", 1),
+    }
