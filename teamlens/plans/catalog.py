@@ -74,4 +74,5 @@ JOBS = {
     "rsvp_acceptance_model": report_jobs.rsvp_acceptance_model,
     "weekly_rsvp_forecast": report_jobs.weekly_rsvp_forecast,
     "event_no_show_risk": report_jobs.event_no_show_risk,
+    "activity_variants": report_jobs.activity_variants,
 }

@@ -285,3 +285,8 @@ def event_no_show_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Expected withdrawals of accepted invitees for events of the four weeks after ``as_of``."""
     inp = Inputs(spark, root)
     return models.event_no_show_risk(inp.stg_event_rsvps, inp.stg_events, resolve_as_of(spark, as_of))
+
+
+def activity_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Activity texts of staged teams that differ only in case, accents, width, spacing or invisible marks."""
+    return teams.activity_variants(Inputs(spark, root).stg_teams)

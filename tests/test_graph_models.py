@@ -86,3 +86,22 @@ def test_forecast_covers_every_country_and_week(spark, sf001):
     per_country = forecast.groupBy("country_code").agg(F.count(F.lit(1)).alias("n")).collect()
     assert per_country and all(r["n"] == 4 for r in per_country)
     assert forecast.where("forecast_answers < 0").count() == 0
+
+
+def test_activity_variants_group_spelling_variants(spark):
+    from teamlens.operators import teams
+
+    # Made-up activity texts: case, trailing space, soft hyphen, zero-width space,
+    # full-width letters and an accent, plus texts that must stay apart.
+    texts = ["football", "football", "Football", "football ", "foot­ball", "foot​ball",
+             "ｆｏｏｔｂａｌｌ", "fútbol", "futbol", "tennis", None]
+    rows = [(f"t{i}", text, "NOR", 0) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "team_id string, team_activity string, country_code string, created_at bigint")
+    out = teams.activity_variants(df).collect()
+    groups = {}
+    for r in out:
+        groups.setdefault(r["canonical_activity"], {})[r["team_activity"]] = (r["teams"], r["variants"])
+    assert set(groups) == {"football", "fútbol"} or set(groups) == {"football", "futbol"}
+    football = groups["football"]
+    assert football["football"] == (2, 6) and len(football) == 6
+    assert sum(t for t, _ in football.values()) == 7
