@@ -34,9 +34,13 @@ RECOMMENDED_CONF = {
 
 
 def apply_session_defaults(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings above that the session has not set itself."""
+    """Apply the runtime SQL settings above that the session has not set itself.
+
+    The time zone is left alone: every time computation works on instants
+    and day numbers, so results do not depend on it.
+    """
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.session.timeZone" or spark.conf.get(key, None) is None:
+        if key != "spark.sql.session.timeZone" and spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 

@@ -2,6 +2,7 @@
 
 from teamlens.functions.time import (
     SECONDS_PER_DAY,
+    day_series,
     day_start_seconds,
     epoch_seconds,
     month_start,
@@ -16,6 +17,7 @@ from teamlens.functions.numeric import exact_percentage
 
 __all__ = [
     "SECONDS_PER_DAY",
+    "day_series",
     "day_start_seconds",
     "epoch_seconds",
     "exact_percentage",

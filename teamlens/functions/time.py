@@ -78,10 +78,17 @@ def raw_time_before(ts: Column, seconds: int) -> Column:
     return ts < _instant(seconds, -_MICROS // 2)
 
 
-def week_series(first: Column, last: Column) -> Column:
-    """Every Monday from ``first`` through ``last``, inclusive, as an array.
+def day_series(first: Column, last: Column, step_days: int = 1) -> Column:
+    """Dates from ``first`` through ``last``, inclusive, every ``step_days`` days, as an array.
 
-    Empty (NULL, which explodes to no rows) when ``first`` is after ``last`` or
-    either bound is NULL, where ``sequence`` alone would fail.
+    Built on day numbers, so no time zone enters.  Empty (NULL, which
+    explodes to no rows) when ``first`` is after ``last`` or either bound is
+    NULL, where ``sequence`` alone would fail.
     """
-    return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
+    numbers = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step_days))
+    return F.when(first <= last, F.transform(numbers, lambda n: F.date_from_unix_date(n)))
+
+
+def week_series(first: Column, last: Column) -> Column:
+    """Every Monday from ``first`` (a Monday) through ``last``, inclusive, as an array."""
+    return day_series(first, last, 7)

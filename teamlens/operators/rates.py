@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamlens.functions.numeric import exact_percentage
-from teamlens.functions.time import utc_date
+from teamlens.functions.time import day_series, utc_date
 from teamlens.operators.metrics import TRAILING_DAYS, in_trailing_window
 
 
@@ -84,7 +84,7 @@ def trailing_attendance_rate_daily(stg_rsvps: DataFrame) -> DataFrame:
         F.max("day").alias("hi"),
         F.map_from_entries(F.collect_list(F.struct("day", F.struct("accepted", "rows")))).alias("by_day"),
     )
-    calendar = folded.select(F.explode(F.sequence("lo", "hi")).alias("day"), "by_day")
+    calendar = folded.select(F.explode(day_series(F.col("lo"), F.col("hi"))).alias("day"), "by_day")
     counts = F.col("by_day")[F.col("day")]
     filled = calendar.select(
         "day",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the operators return.
+"""DuckDB SQL stating, independently of Spark, what the operators return.
 
 Each ``<name>.sql`` computes one result from the raw tables registered as views
 under their own names (``country_codes``, ``teams``, ``memberships``,

@@ -66,7 +66,8 @@ def metric_view_sql(as_of: dt.date) -> dict[str, str]:
               FROM weekly
             ), series AS (
               SELECT explode(CASE WHEN first <= DATE'{last_week}'
-                                  THEN sequence(first, DATE'{last_week}', INTERVAL 7 DAYS) END)
+                                  THEN transform(sequence(unix_date(first), unix_date(DATE'{last_week}'), 7),
+                                                 n -> date_from_unix_date(n)) END)
                      AS week_start_date, by_week
               FROM folded
             )

@@ -230,7 +230,7 @@ def start_counts_with_watermark(
             F.count_if(s == 2).alias("declined_rsvps"),
             F.count_if(s == 0).alias("no_response_rsvps"),
         )
-        .select(F.to_date(F.col("window.start")).alias("rsvp_date"), "accepted_rsvps",
+        .select(utc_date(F.unix_seconds(F.col("window.start"))).alias("rsvp_date"), "accepted_rsvps",
                 "declined_rsvps", "no_response_rsvps")
     )
     return (

@@ -146,3 +146,22 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     base = sorted(tuple(r) for r in metrics.rsvp_summary(rsvps).collect())
     spread = sorted(tuple(r) for r in metrics.rsvp_summary(rsvps.repartition(partitions)).collect())
     assert base == spread
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["daily_active_teams", "rsvp_summary", "new_vs_returning_members", "monthly_active_teams",
+     "trailing_attendance_rate_daily", "join_week_cohorts", "hosting_gaps_per_team"],
+)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    from teamlens.plans.catalog import JOBS
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(tuple(r) for r in JOBS[name](spark, sf001).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        shifted = sorted(tuple(r) for r in JOBS[name](spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == shifted
