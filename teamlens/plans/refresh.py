@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from teamlens.config import apply_session_defaults, store_root
@@ -40,6 +41,8 @@ INPUTS: dict[str, tuple[str, ...]] = {
     "events_per_region": ("stg_events", "stg_teams"),
 }
 ORDER = list(INPUTS)
+# Name of the row-count entry measured alongside a node's checks.
+ROW_COUNT = "_rows"
 LAYERS = {"raw": list(RAW_TABLES), "staging": list(STAGED_TABLES), "marts": list(METRICS)}
 
 REPORT_SCHEMA = T.StructType([
@@ -84,15 +87,21 @@ class _Refresh:
             return staging.stage_events(s("team_events"))
         return staging.stage_event_rsvps(s("event_rsvps"), s("stg_events"), s("stg_memberships"))
 
-    def check(self, node: str, df: DataFrame) -> int:
+    def measure(self, node: str, df: DataFrame) -> tuple[int, int]:
+        """Rows of the built node and the number of its checks returning rows, in one job."""
+        count = df.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+            F.lit(node).alias("relation"), F.lit(ROW_COUNT).alias("check_name"), "failures"
+        )
         checks = checks_of(node) if self.checks else []
-        if not checks:
-            return 0
-        tables = {node: df}
-        if node == "rsvp_summary":
-            tables["stg_event_rsvps"] = self.stored("stg_event_rsvps")
-        counts = failure_counts(checks, tables).collect()
-        return sum(1 for row in counts if row["failures"] > 0)
+        if checks:
+            tables = {node: df}
+            if node == "rsvp_summary":
+                tables["stg_event_rsvps"] = self.stored("stg_event_rsvps")
+            count = count.unionByName(failure_counts(checks, tables))
+        results = count.collect()
+        rows = next(r["failures"] for r in results if r["check_name"] == ROW_COUNT)
+        failed = sum(1 for r in results if r["check_name"] != ROW_COUNT and r["failures"] > 0)
+        return rows, failed
 
     def run(self, selected: list[str]) -> DataFrame:
         status: dict[str, str] = {}
@@ -108,9 +117,7 @@ class _Refresh:
                 status[node] = "skip"
                 report.append((node, "skip", None, None))
                 continue
-            df = self.build(node)
-            rows = df.count()
-            failed = self.check(node, df)
+            rows, failed = self.measure(node, self.build(node))
             status[node] = "fail" if failed else "pass"
             report.append((node, status[node], rows, failed))
         return self.spark.createDataFrame(report, REPORT_SCHEMA)
