@@ -40,3 +40,44 @@ def test_scans_read_only_needed_columns(spark, sf001):
         "ReadSchema: struct<event_id:string,team_id:string,event_start:timestamp,created_at:timestamp>"
         in text
     )
+
+
+def test_hot_event_is_split_by_skew_join_handling(spark):
+    from pyspark.sql import functions as F
+
+    from teamlens.operators.staging import stage_event_rsvps
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up RSVPs: one event holds a third of all rows.
+        ids = spark.range(60000)
+        rsvps = ids.select(
+            F.concat(F.lit("r"), F.col("id").cast("string")).alias("event_rsvp_id"),
+            F.when(F.col("id") % 3 == 0, F.lit("hot"))
+            .otherwise(F.concat(F.lit("e"), (F.col("id") % 997).cast("string"))).alias("event_id"),
+            F.concat(F.lit("m"), (F.col("id") % 5003).cast("string")).alias("membership_id"),
+            F.lit(1).alias("rsvp_status"),
+            F.timestamp_seconds(F.lit(1700000000)).alias("responded_at"),
+        )
+        events = spark.range(997).select(F.concat(F.lit("e"), F.col("id").cast("string")).alias("event_id"))
+        events = events.union(spark.createDataFrame([("hot",)], "event_id string"))
+        members = spark.range(5003).select(F.concat(F.lit("m"), F.col("id").cast("string")).alias("membership_id"))
+        staged = stage_event_rsvps(rsvps, events, members)
+        assert len(staged.collect()) == 60000
+        assert "SortMergeJoin(skew=true)" in plan(staged)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
