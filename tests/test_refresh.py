@@ -100,3 +100,16 @@ def test_ungated_build_and_one_relation_audit(spark):
         ("not_null:membership_id", 0), ("not_null:team_id", 0), ("unique:membership_id", 0),
         ("accepted_values:role_title", 1),
     }
+
+
+def test_stored_raw_tables_read_back_unchanged(spark, odd):
+    from teamlens.config import store_root
+    from teamlens.sources.raw import read_raw_table
+    from teamlens.sources.store import TableStore
+
+    counts = {r[0]: r[1] for r in refresh.load_raw_tables(spark, odd).collect()}
+    store = TableStore(spark, store_root(spark, odd))
+    for name, n in counts.items():
+        given, stored = read_raw_table(spark, odd, name), store.read(name)
+        assert stored.count() == n == given.count()
+        assert given.exceptAll(stored).count() == 0 and stored.exceptAll(given).count() == 0
