@@ -78,3 +78,10 @@ def test_column_checks(spark):
     assert reported(quality.null_counts(df, ["k", "v"], "t")) == [("t", "k", 1), ("t", "v", 1)]
     assert reported(quality.repeated_values(df, ["k", "v"], "t")) == [("t", "k", "a", 2), ("t", "v", "2", 2)]
     assert reported(quality.outside_values(df, "v", (1, 2), "t")) == [("t", "v", "9", 1)]
+
+
+def test_single_column_checks(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 2), ("b", 7)], "k string, v int")
+    assert reported(quality.not_null(df, "k")) == [(None, 2)]
+    assert reported(quality.unique(df, "k")) == [("a", 2)]
+    assert reported(quality.accepted_values(df, "v", (1, 2))) == [(7, 1)]
