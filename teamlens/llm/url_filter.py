@@ -8,7 +8,7 @@ Spark's own functions throughout.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,10 +86,12 @@ def hashed_grams(host: Column, path: Column) -> Column:
 
 
 def train(labelled: DataFrame) -> list[float]:
-    """Weights of the buckets, then the intercept, from ``url`` and ``label`` (1 to block)."""
-    grams = labelled.select("label", hashed_grams(*host_and_path(F.col("url"))).alias("grams"))
-    present = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.array_contains("grams", i).cast("double"))
-    model = LogisticRegression(regParam=0.01, standardization=False).fit(grams.select("label", array_to_vector(present).alias("features")))
+    """Weights of the buckets, then the intercept, from a small table of ``url`` and ``label`` (1 to block)."""
+    grams = labelled.select("label", hashed_grams(*host_and_path(F.col("url"))).cast("array<string>").alias("grams"))
+    buckets = CountVectorizerModel.from_vocabulary([str(i) for i in range(BUCKETS)], "grams", "features")
+    rows = buckets.transform(grams).select("label", "features").persist()
+    model = LogisticRegression(regParam=0.01, standardization=False).fit(rows)
+    rows.unpersist()
     return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
