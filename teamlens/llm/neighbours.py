@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 SAMPLE = 16_000
 ROUNDS = 12
+PIECE = 3_000
 BLOCK = 1 << 22
 TIE = 1e-9
 
@@ -136,12 +137,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, router: list[np.ndarray], k:
 
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
-    ``vec_id``, and repeated rows are candidates of their own.  Vectors of a
-    part are dealt over several tasks, so copies of one vector cannot fill a
-    task, and each task sends on at most ``k`` candidates of a query.
+    ``vec_id``, and repeated rows are candidates of their own.  A part with more
+    than ``PIECE`` vectors is dealt over several tasks, so copies of one vector
+    cannot fill a task; each sends on at most ``k`` candidates of a query.
     """
-    width, parts = router[0].shape[0], len(router[3])
-    tasks = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) // parts)
+    width = router[0].shape[0]
 
     def file(role: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +164,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, router: list[np.ndarray], k:
         found = [_top(right, left, k)] if left.num_rows and right.num_rows else []
         return pa.concat_tables([pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())}), *found])
 
-    candidates = filed(vectors, 0).withColumn("task", F.pmod(F.monotonically_increasing_id(), F.lit(tasks)))
-    asked = filed(queries, 1).withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))))
+    held = filed(vectors, 0)
+    sizes = dict(held.groupBy("part").count().collect())  # a row per part
+    pieces = F.get(F.array(*[F.lit(-(-sizes.get(part, 1) // PIECE)) for part in range(len(router[3]))]), F.col("part"))
+    candidates = held.withColumn("task", F.pmod(F.monotonically_increasing_id(), pieces).cast("int"))
+    asked = filed(queries, 1).withColumn("task", F.explode(F.sequence(F.lit(0), pieces - 1)))
     pairs = candidates.groupBy("part", "task").cogroup(asked.groupBy("part", "task")).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
