@@ -158,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     files = rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(write, MANIFEST)
-    files.coalesce(max(1, files.sparkSession.sparkContext.defaultParallelism)).write.parquet(f"{folder}/manifest")
+    files.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
