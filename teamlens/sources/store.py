@@ -89,7 +89,7 @@ class TableStore:
         return bool(fs.exists(marker))
 
     def has_tag(self, name: str, tag: str) -> bool:
-        return any(v.endswith(f"-{tag}") for v in self.versions(name))
+        return any(v.partition("-")[2] == tag for v in self.versions(name))
 
     def read_all(self, name: str) -> DataFrame | None:
         """Union of every committed version, for tables that grow by one version per batch."""
