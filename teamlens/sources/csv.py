@@ -1,7 +1,8 @@
 """CSV inputs.
 
-Empty fields and the unquoted text ``null`` become NULL; ``NA`` stays text.  A
-malformed line fails the read instead of being skipped.
+Empty fields and the text ``null`` become NULL in every column; ``NA`` stays text.
+Spark's reader cannot tell a quoted ``"null"`` from an unquoted one, so both do.
+A malformed line fails the read instead of being skipped, whichever columns are used.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With a schema, columns bind by position and the header line is skipped
     without being compared; without one, types are inferred.  String fields
-    that are empty (quoted or not) or hold the text ``null`` become NULL.
+    that are empty, quoted or not, become NULL.
     """
     reader = (
         spark.read.option("header", True)
@@ -27,18 +28,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
-        .option("nullValue", "")
+        .option("nullValue", "null")
+        .option("columnPruning", False)
     )
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema)
     df = reader.csv(path)
+    # Spark converts only the columns a query uses; this condition, always true, uses all of them.
+    df = df.where(F.hash(*df.columns) >= F.lit(-(2**31)))
     cleaned = []
     for field in df.schema.fields:
         column = F.col(field.name)
         if isinstance(field.dataType, T.StringType):
-            column = F.when(column.isin("", "null"), F.lit(None)).otherwise(column)
+            column = F.when(column == "", F.lit(None)).otherwise(column)
         cleaned.append(column.alias(field.name))
     return df.select(*cleaned)
 
