@@ -237,23 +237,24 @@ def conflicting_rsvp_answers(spark: SparkSession, root: str) -> DataFrame:
 def rsvp_answer_history(spark: SparkSession, root: str) -> DataFrame:
     """Each membership's answers to each event with their validity periods, stored and extended.
 
-    Closed versions (those with an end) are final, so they live in an
-    append-only table: each refresh adds only closed versions not stored
-    before, as one new version of that table, and never rewrites earlier
-    ones.  Open versions are replaced in a second table.  The history is the
-    union of both.
+    Closed versions (those with an end) live in an append-only table: each
+    refresh adds those not stored before, as one new version of that table, and
+    never rewrites earlier ones.  A late answer can only bring a version's end
+    forward; the corrected row is added and the earliest end wins on reading.
+    Open versions are replaced in a second table.
     """
     store = TableStore(spark, store_root(spark, root))
     history = answers.rsvp_answer_history(Inputs(spark, root).stg_event_rsvps)
     closed_name, open_name = "rsvp_answer_history_closed", "rsvp_answer_history_open"
+    keys = ["event_id", "membership_id", "rsvp_status", "valid_from"]
     stored_closed = store.read_all(closed_name)
     fresh_closed = history.where(~F.col("is_current"))
     if stored_closed is not None:
-        keys = ["event_id", "membership_id", "valid_from", "rsvp_status"]
-        fresh_closed = fresh_closed.join(stored_closed.select(*keys), keys, "left_anti")
+        fresh_closed = fresh_closed.join(stored_closed, [*keys, "valid_to"], "left_anti")
     store.write(closed_name, fresh_closed)
     store.write(open_name, history.where(F.col("is_current")))
-    return store.read_all(closed_name).unionByName(store.read(open_name))
+    closed = store.read_all(closed_name).groupBy(*keys).agg(F.min("valid_to").alias("valid_to"))
+    return closed.withColumn("is_current", F.lit(False)).unionByName(store.read(open_name))
 
 
 def cross_team_components(spark: SparkSession, root: str) -> DataFrame:

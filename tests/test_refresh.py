@@ -88,6 +88,14 @@ def test_answer_history_extends_across_refreshes(spark):
     fresh = answers.rsvp_answer_history(Inputs(spark, root).stg_event_rsvps)
     assert after.exceptAll(fresh).count() == 0 and fresh.exceptAll(after).count() == 0
     assert before <= {tuple(r) for r in after.collect()}
+    # A late answer between the two just stored closes the earlier one sooner.
+    late = [("r15", "e1", "m1", 2, fixtures.ts("2024-02-20 09:59:00"))]
+    spark.createDataFrame(late, RAW_SCHEMAS["event_rsvps"]).write.mode("append").parquet(
+        f"{root}/event_rsvps.parquet"
+    )
+    after = rsvp_answer_history(spark, root)
+    fresh = answers.rsvp_answer_history(Inputs(spark, root).stg_event_rsvps)
+    assert after.exceptAll(fresh).count() == 0 and fresh.exceptAll(after).count() == 0
 
 
 def test_ungated_build_and_one_relation_audit(spark):
