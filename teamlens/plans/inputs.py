@@ -11,15 +11,14 @@ from teamlens.config import apply_session_defaults
 from teamlens.operators import staging
 from teamlens.sources.raw import read_raw_table
 
-# Reporting date of dated jobs when the caller gives none and the session sets
-# no ``spark.teamlens.as_of`` (ISO date).
-DEFAULT_AS_OF = dt.date(2024, 6, 30)
+# Session setting with the reporting date (ISO) of dated jobs; without it, and
+# without an argument, they report as of today in UTC.
 AS_OF_CONF = "spark.teamlens.as_of"
 
 
 def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_CONF, None) or dt.datetime.now(dt.timezone.utc).date()
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     return as_of
