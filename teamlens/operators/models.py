@@ -38,7 +38,7 @@ def invitation_features(answers: DataFrame, stg_events: DataFrame, stg_teams: Da
     """
     return (
         answers.join(event_hosts(stg_events), "event_id")
-        .join(team_profile(stg_teams), "team_id")
+        .join(team_profile(stg_teams), "team_id", "left")
         .withColumn("lead_hours", (F.col("event_start") - F.col("reference_time")) / F.lit(3600.0))
         .withColumn("weekday", F.dayofweek(utc_date(F.col("event_start"))).cast("string"))
         .fillna({"team_activity": "(none)", "country_code": "(none)"})
@@ -83,12 +83,21 @@ def fit_acceptance_model(examples: DataFrame) -> PipelineModel:
     return acceptance_pipeline().fit(examples)
 
 
+def known_answers(stg_rsvps: DataFrame, end: int) -> DataFrame:
+    """RSVPs as they stood before ``end``: an answer given later counts as none yet."""
+    later = F.coalesce(F.col("responded_at") >= F.lit(end), F.lit(False))
+    return stg_rsvps.withColumns({
+        "rsvp_status": F.when(later, F.lit(0)).otherwise(F.col("rsvp_status")),
+        "responded_at": F.when(~later, F.col("responded_at")),
+    })
+
+
 def open_invitations(
     stg_rsvps: DataFrame, stg_events: DataFrame, stg_teams: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """Invitations still unanswered for events starting after ``as_of``, with lead from its end."""
+    """Invitations unanswered at the end of ``as_of`` for later events, with lead from then."""
     end = day_start_seconds(as_of, 1)
-    latest = latest_rsvp_answers(stg_rsvps)
+    latest = latest_rsvp_answers(known_answers(stg_rsvps, end))
     pending = latest.where(F.col("rsvp_status") == 0).select(
         "event_id", "membership_id", F.lit(end).cast("long").alias("reference_time")
     )
@@ -166,12 +175,12 @@ def weekly_rsvp_forecast(
     as_of: dt.date,
     horizon: int = 4,
 ) -> DataFrame:
-    """Forecast answers per country for the ``horizon`` weeks after the week of ``as_of``.
+    """Forecast answers per country for the ``horizon`` weeks after the last one complete by ``as_of``.
 
     Each country's history is one row per week (bounded by the time span), so
     the per-country smoothing runs as a grouped pandas function.
     """
-    last_week = monday_of(as_of)
+    last_week = monday_of(as_of + dt.timedelta(days=1)) - dt.timedelta(days=7)
     weekly = weekly_answers_per_country(stg_rsvps, stg_events, stg_teams, last_week)
     smooth = holt_forecaster(horizon)
 
@@ -235,8 +244,10 @@ def event_no_show_risk(
     enters the plan as a scalar subquery.
     """
     end = day_start_seconds(as_of, 1)
-    hosts = stg_events.select("event_id", "team_id").distinct()
-    per_event = answer_changes(stg_rsvps, end).groupBy("event_id").agg(
+    past = stg_events.where(F.col("event_start") < F.lit(end))
+    hosts = past.select("event_id", "team_id").distinct()
+    past_answers = stg_rsvps.join(hosts.select("event_id").distinct(), "event_id", "left_semi")
+    per_event = answer_changes(past_answers, end).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("accepts"), F.count_if("withdrawn").alias("withdrawals")
     )
     per_team = per_event.join(hosts, "event_id").groupBy("team_id").agg(
@@ -257,7 +268,7 @@ def event_no_show_risk(
         (start >= F.lit(end)) & (start < F.lit(day_start_seconds(as_of, 1 + days_ahead)))
     ).select("event_id", "team_id", "event_start").distinct()
     attending = (
-        latest_rsvp_answers(stg_rsvps)
+        latest_rsvp_answers(known_answers(stg_rsvps, end).join(upcoming.select("event_id").distinct(), "event_id", "left_semi"))
         .groupBy("event_id")
         .agg(F.count_if(F.col("rsvp_status") == 1).alias("attending"))
     )
