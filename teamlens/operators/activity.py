@@ -115,13 +115,12 @@ def member_retention_cohorts(stg_rsvps: DataFrame) -> DataFrame:
 def member_answer_streaks(stg_rsvps: DataFrame) -> DataFrame:
     """Per membership: active weeks, its longest run of consecutive weeks, first and last week.
 
-    Consecutive weeks share ``week_number - position``, so runs are found with
-    one row number over the membership's distinct weeks.
+    Consecutive weeks, moved back by their position, fall on one date, so runs are
+    found with one row number over the membership's distinct weeks.
     """
     weeks = member_weeks(stg_rsvps).distinct()
     by_member = Window.partitionBy("membership_id").orderBy("week_start_date")
-    week_number = (F.unix_date("week_start_date") / 7).cast("long")
-    runs = weeks.withColumn("run", week_number - F.row_number().over(by_member))
+    runs = weeks.withColumn("run", F.date_sub("week_start_date", 7 * F.row_number().over(by_member)))
     lengths = runs.groupBy("membership_id", "run").agg(
         F.count(F.lit(1)).alias("length"),
         F.min("week_start_date").alias("run_first"),

@@ -76,13 +76,14 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
             "node",
             F.col("label").alias("previous"),
             F.least("label", F.coalesce("neighbour_label", "label")).alias("label"),
-        )
+        ).persist()
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
         jumped = _materialize(
             stepped.join(hop, "label").select(
                 "node", "previous", F.least("label", "label_of_label").alias("label")
             )
         )
+        stepped.unpersist()
         changed = jumped.where(F.col("label") != F.col("previous")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:

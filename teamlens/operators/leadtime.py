@@ -49,23 +49,21 @@ def approx_response_lead_time_quantiles(
 ) -> DataFrame:
     """Per (event, start): answers and approximate median and 90th percentile lead time.
 
-    Each group keeps a fixed-size quantile sketch, merged across partial
-    aggregates, so a hot event needs no more memory than a small one.
+    A lead time falls as the answer time grows, so quantiles of the negated
+    answer times give those of the lead times.  They are taken per event before
+    the starts are joined, from fixed-size sketches merged across partial
+    aggregates, so no task reads all answers of a hot event.
     """
-    leads = (
+    q = F.percentile_approx(-F.col("responded_at"), [0.5, 0.9], accuracy)
+    per_event = (
         stg_rsvps.where(F.col("responded_at").isNotNull())
-        .join(_starts(stg_events), "event_id")
-        .select("event_id", "event_start", _lead_hours())
-    )
-    q = F.percentile_approx("lead", [0.5, 0.9], accuracy)
-    return (
-        leads.groupBy("event_id", "event_start")
+        .groupBy("event_id")
         .agg(F.count(F.lit(1)).alias("responses"), q.alias("q"))
-        .select(
-            "event_id",
-            "event_start",
-            "responses",
-            F.col("q")[0].alias("p50_lead_hours"),
-            F.col("q")[1].alias("p90_lead_hours"),
-        )
+    )
+    return per_event.join(_starts(stg_events), "event_id").select(
+        "event_id",
+        "event_start",
+        "responses",
+        ((F.col("event_start") + F.col("q")[0]) / F.lit(3600.0)).alias("p50_lead_hours"),
+        ((F.col("event_start") + F.col("q")[1]) / F.lit(3600.0)).alias("p90_lead_hours"),
     )
