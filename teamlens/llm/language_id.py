@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
-KEPT_WORDS = 200_000
+UNSEEN_WORDS = 100_000
+WORDS_AT_ONCE = 20_000
 # Sharpens the average word's posterior into a score for the whole text.
 WORDS_THAT_COUNT = 8
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -36,10 +37,11 @@ def grams(word: str, length: int) -> list[str]:
     return [marked[i : i + length] for i in range(len(marked) - length + 1)]
 
 
-def train(labelled: DataFrame, documents: int = 2_000, entries: int = 50_000) -> dict[str, dict[str, list[float]]]:
+def train(labelled: DataFrame, documents: int = 2_000, entries: int = 50_000) -> dict:
     """Log frequencies by language, from ``text`` and non-null ``lang``.
 
-    Returns ``languages`` (the order of each list), ``words`` and ``grams``.
+    Returns ``languages``, and for ``words`` and ``grams`` each entry's row in a
+    table of scores with a column per language.
     Every language has one vote whatever its share of the sample.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
@@ -70,49 +72,55 @@ def train(labelled: DataFrame, documents: int = 2_000, entries: int = 50_000) ->
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "entry")
     common = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= entries).drop("place").collect()
     languages = sorted({row["lang"] for row in common})
-    model = {"languages": languages, "words": {}, "grams": {}}
+    model = {"languages": languages}
     for kind in ("words", "grams"):
+        rows = [row for row in common if row["kind"] == kind]
         totals = Counter()
-        for row in common:
+        for row in rows:
             totals[row["lang"]] += row["count"]
-        for row in common:
-            if row["kind"] == kind:
-                floor = [math.log(0.1 / (totals[lang] + 1)) for lang in languages]
-                scores = model[kind].setdefault(row["entry"], floor)
-                scores[languages.index(row["lang"])] = math.log(row["count"] / totals[row["lang"]])
+        places = {entry: i for i, entry in enumerate(dict.fromkeys(row["entry"] for row in rows))}
+        scores = np.tile([math.log(0.1 / (totals[lang] + 1)) for lang in languages], (len(places), 1)).reshape(len(places), len(languages))
+        for row in rows:
+            scores[places[row["entry"]], languages.index(row["lang"])] = math.log(row["count"] / totals[row["lang"]])
+        model[kind], model[f"{kind}_scores"] = places, scores
     return model
 
 
 class Identifier:
-    """Scores texts with a trained model."""
+    """Scores texts with a trained model.
+
+    Known words have a row each in one table; unseen words get further rows as
+    they come, which are given up when the table is full.
+    """
 
     def __init__(self, model: dict):
-        self.languages = model["languages"]
-        self.known = {word: np.array(scores) for word, scores in model["words"].items()}
-        self.grams = {gram: np.array(scores) for gram, scores in model["grams"].items()}
-        self.flat = np.zeros(len(self.languages))
-        self.unseen: dict[str, np.ndarray] = {}
-
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency of a word per language, or that of its n-grams if unseen."""
-        if (scores := self.known.get(word)) is None and (scores := self.unseen.get(word)) is None:
+        self.languages, self.known = model["languages"], model["words"]
+        self.grams, self.gram_scores = model["grams"], model["grams_scores"]
+        self.scores = np.concatenate([model["words_scores"], np.zeros((UNSEEN_WORDS, len(self.languages)))])
+        self.unseen: dict[str, int] = {}
+
+    def place(self, word: str) -> int:
+        """Row of a word's log frequencies, from its longest known n-grams if the word is unseen."""
+        if (place := self.known.get(word)) is None and (place := self.unseen.get(word)) is None:
+            place = self.unseen[word] = len(self.known) + len(self.unseen)
+            self.scores[place] = 0
             for length in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
                 found = [self.grams[gram] for gram in grams(word, length) if gram in self.grams]
                 if found:
-                    scores = sum(found) / len(found)
+                    self.scores[place] = self.gram_scores[found].mean(axis=0)
                     break
-            else:
-                scores = self.flat
-            if len(self.unseen) < KEPT_WORDS:
-                self.unseen[word] = scores
-        return scores
+        return place
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its share; ties go to the first in alphabetical order."""
         words = _WORD.findall((text or "").lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        total = sum(map(self.word, words), self.flat)
+        total = np.zeros(len(self.languages))
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            if len(self.unseen) + WORDS_AT_ONCE > UNSEEN_WORDS:
+                self.unseen.clear()
+            total += self.scores[[self.place(word) for word in words[low : low + WORDS_AT_ONCE]]].sum(axis=0)
         mean = total * (min(len(words), WORDS_THAT_COUNT) / len(words))
         share = np.exp(mean - mean.max())
         best = int(share.argmax())

@@ -28,7 +28,7 @@ from teamlens.llm.storage import new_folder, stored
 from teamlens.llm.token_files import _store
 
 ORDER = 5
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 SHARD_ROWS = 4_000_000
 SIDE = 0x9E3779B97F4A7C15
 
