@@ -1,6 +1,6 @@
 """Run one job on a folder of raw tables and print or store its result.
 
-    python -m teamlens <job> <raw-folder> [--as-of YYYY-MM-DD] [--out PATH] [--show N]
+    python -m teamlens <job> <raw-folder> [--as-of YYYY-MM-DD] [--only NAME] [--out PATH] [--show N]
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from teamlens.plans.inputs import AS_OF_CONF
 
 # Jobs whose report has a status per node; the command fails when a node fails.
 GATED = ("refresh_all", "refresh_selected")
+# Jobs that can be limited to one node or layer, or to the checks of one relation.
+SELECTIVE = ("refresh_selected", "audit_checks")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -23,9 +25,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root", help="folder holding <table>.parquet for the raw inputs")
     parser.add_argument("--as-of", help="reporting date of dated jobs")
+    parser.add_argument("--only", help="node or layer to refresh, or relation to audit")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
+    if args.only and args.job not in SELECTIVE:
+        parser.error(f"--only applies to {' and '.join(SELECTIVE)}")
 
     builder = SparkSession.builder.appName(f"teamlens-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
@@ -33,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     if args.as_of:
         spark.conf.set(AS_OF_CONF, args.as_of)
-    result = JOBS[args.job](spark, args.root)
+    options = {"only": args.only} if args.only else {}
+    result = JOBS[args.job](spark, args.root, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

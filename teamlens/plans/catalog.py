@@ -75,4 +75,7 @@ JOBS = {
     "weekly_rsvp_forecast": report_jobs.weekly_rsvp_forecast,
     "event_no_show_risk": report_jobs.event_no_show_risk,
     "activity_variants": report_jobs.activity_variants,
+    "invitation_answer_speed": report_jobs.invitation_answer_speed,
+    "member_reliability": report_jobs.member_reliability,
+    "double_booked_people": report_jobs.double_booked_people,
 }

@@ -61,6 +61,14 @@ class Inputs:
     def event_rsvps(self) -> DataFrame:
         return read_raw_table(self.spark, self.root, "event_rsvps")
 
+    @cached_property
+    def invitation_sends(self) -> DataFrame:
+        return read_raw_table(self.spark, self.root, "invitation_sends")
+
+    @cached_property
+    def person_memberships(self) -> DataFrame:
+        return read_raw_table(self.spark, self.root, "person_memberships")
+
     @cached_property
     def stg_teams(self) -> DataFrame:
         return staging.stage_teams(self.teams, self.country_codes)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from teamlens.config import checkpoint_dir, store_root
 from teamlens.operators import metrics, quality
 from teamlens.operators.tables import union_all
 from teamlens.plans.checks import CHECKS, failure_counts, metric_tables
@@ -15,14 +16,19 @@ from teamlens.plans.inputs import Inputs, resolve_as_of
 from teamlens.plans.metric_jobs import attendance_rate_30_days as _rate
 from teamlens.plans.metric_jobs import new_vs_returning_members as _weekly
 from teamlens.schemas import STAGED_TABLES
+from teamlens.sources.store import TableStore
 
 
-def checked_tables(inp: Inputs, as_of: dt.date) -> dict[str, DataFrame]:
-    """Every relation a check reads: two raw inputs, four staged tables, five metrics."""
-    staged = {name: inp.staged(name) for name in STAGED_TABLES}
+def checked_tables(inp: Inputs, as_of: dt.date, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every relation a check reads: two raw inputs, four staged tables, five metrics.
+
+    Tables in ``stored`` are taken as they are instead of from the raw folder.
+    """
+    stored = stored or {}
+    staged = {name: stored[name] if name in stored else inp.staged(name) for name in STAGED_TABLES}
     return {
-        "country_codes": inp.country_codes,
-        "memberships": inp.memberships,
+        "country_codes": stored.get("country_codes", inp.country_codes),
+        "memberships": stored.get("memberships", inp.memberships),
         **staged,
         **metric_tables(staged, as_of),
     }
@@ -107,20 +113,20 @@ AUDIT_SCHEMA = T.StructType([
 def audit_checks(spark: SparkSession, root: str, as_of=None, only: str | None = None) -> DataFrame:
     """All 29 checks (or those of relation ``only``) over the current tables: failures per check.
 
-    Nothing is stored or rebuilt.
-    Most checks read the staged tables (staged RSVPs alone feed seven of
-    them), so the four are persisted, spilling to disk, while the one job
-    computing every count runs; each is then built once instead of once per
-    check.  The report is 29 rows.
+    The tables that earlier jobs stored for this folder are checked as they
+    stand, so damage done since shows.  A staged table not stored yet is staged
+    once into a folder of this run, since staged RSVPs alone feed seven checks;
+    the stored tables themselves stay as they are.  The report is 29 rows.
     """
+    checks = [c for c in CHECKS if only is None or c.relation == only]
+    if not checks:
+        raise ValueError(f"no checks on relation {only!r}")
     inp = Inputs(spark, root)
-    cached = [inp.staged(name).persist(StorageLevel.MEMORY_AND_DISK) for name in STAGED_TABLES]
-    try:
-        checks = [c for c in CHECKS if only is None or c.relation == only]
-        if not checks:
-            raise ValueError(f"no checks on relation {only!r}")
-        report = failure_counts(checks, checked_tables(inp, resolve_as_of(spark, as_of))).collect()
-    finally:
-        for df in cached:
-            df.unpersist()
+    store = TableStore(spark, store_root(spark, root))
+    own = TableStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/audit-{uuid.uuid4().hex}")
+    stored = {name: store.read(name) for name in ("country_codes", "memberships", *STAGED_TABLES) if store.exists(name)}
+    for name in STAGED_TABLES:
+        if name not in stored:
+            stored[name] = own.write_and_read(name, inp.staged(name))
+    report = failure_counts(checks, checked_tables(inp, resolve_as_of(spark, as_of), stored)).collect()
     return spark.createDataFrame(report, AUDIT_SCHEMA)

@@ -12,6 +12,7 @@ from teamlens.operators import (
     anomalies,
     answers,
     graph,
+    invitations,
     leadtime,
     metrics,
     models,
@@ -288,6 +289,25 @@ def event_no_show_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return models.event_no_show_risk(inp.stg_event_rsvps, inp.stg_events, resolve_as_of(spark, as_of))
 
 
+def invitation_answer_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Share of invitations answered within one and seven days of being sent, per team and week."""
+    inp = Inputs(spark, root)
+    return invitations.invitation_answer_speed(inp.stg_event_rsvps, inp.stg_events, inp.invitation_sends)
+
+
+def member_reliability(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per membership: accepted invitations and how many were later withdrawn, as known on ``as_of``."""
+    end = day_start_seconds(resolve_as_of(spark, as_of), 1)
+    return invitations.member_reliability(rsvps_answered_between(Inputs(spark, root), None, end))
+
+
+def double_booked_people(spark: SparkSession, root: str) -> DataFrame:
+    """People who accepted two events that overlap in time."""
+    inp = Inputs(spark, root)
+    latest = answers.latest_rsvp_answers(inp.stg_event_rsvps)
+    return invitations.double_booked_people(latest, inp.stg_events, inp.person_memberships)
+
+
 def activity_variants(spark: SparkSession, root: str) -> DataFrame:
     """Activity texts of staged teams that differ only in case, accents, width, spacing or invisible marks."""
     return teams.activity_variants(Inputs(spark, root).stg_teams)

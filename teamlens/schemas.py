@@ -54,6 +54,9 @@ EVENT_RSVPS_DDL = (
     "responded_at TIMESTAMP"
 )
 
+INVITATION_SENDS_DDL = "send_id BIGINT, event_rsvp_id STRING, sent_at TIMESTAMP"
+PERSON_MEMBERSHIPS_DDL = "person_id BIGINT, membership_id STRING"
+
 RAW_DDL = {
     "country_codes": COUNTRY_CODES_DDL,
     "teams": TEAMS_DDL,
@@ -63,6 +66,12 @@ RAW_DDL = {
 }
 RAW_SCHEMAS = {name: _struct(ddl) for name, ddl in RAW_DDL.items()}
 
+# Inputs that single reports read beside the five raw tables.
+EXTRA_SCHEMAS = {
+    "invitation_sends": _struct(INVITATION_SENDS_DDL),
+    "person_memberships": _struct(PERSON_MEMBERSHIPS_DDL),
+}
+
 STAGED_DDL = {
     "stg_teams": "team_id STRING, team_activity STRING, country_code STRING, created_at BIGINT",
     "stg_memberships": "membership_id STRING, team_id STRING, role_title STRING, joined_at BIGINT",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from teamlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from teamlens.schemas import EXTRA_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -40,7 +40,7 @@ def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     operators reach the Parquet scan.
     """
     df = spark.read.parquet(table_path(root, name))
-    return check_schema(df, RAW_SCHEMAS[name], name)
+    return check_schema(df, (RAW_SCHEMAS | EXTRA_SCHEMAS)[name], name)
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-RAW = ("country_codes", "teams", "memberships", "team_events", "event_rsvps")
+RAW = (
+    "country_codes", "teams", "memberships", "team_events", "event_rsvps", "invitation_sends", "person_memberships",
+)
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -121,3 +121,17 @@ def test_stored_raw_tables_read_back_unchanged(spark, odd):
         given, stored = read_raw_table(spark, odd, name), store.read(name)
         assert stored.count() == n == given.count()
         assert given.exceptAll(stored).count() == 0 and stored.exceptAll(given).count() == 0
+
+
+def test_audit_sees_damage_in_a_stored_table(spark):
+    from teamlens.config import store_root
+    from teamlens.sources.store import TableStore
+
+    root = folder(spark, memberships=fixtures.memberships_rows(m4_role="member"))
+    refresh.refresh_all(spark, root, fixtures.AS_OF)
+    assert quality_jobs.audit_checks(spark, root, fixtures.AS_OF).where("failures > 0").count() == 0
+    store = TableStore(spark, store_root(spark, root))
+    teams = store.read("stg_teams")
+    store.write("stg_teams", teams.unionByName(teams.where("team_id = 't1'")))
+    failed = quality_jobs.audit_checks(spark, root, fixtures.AS_OF).where("failures > 0").collect()
+    assert [tuple(r) for r in failed] == [("stg_teams", "unique:team_id", 1)]
