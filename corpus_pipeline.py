@@ -16,6 +16,7 @@ costs part of one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from teamlens.llm import exact_dedup, jobs, language_id, packing, perplexity, simhash
 from teamlens.llm.storage import stored
@@ -26,8 +27,8 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     model = language_id.train(docs)
-    found = language_id.identify(docs, model)
-    return found.where((found.lang_pred != language_id.UNKNOWN) & (found.score >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = language_id.identify(docs.select(F.struct("*").alias("row")), model, "row.text")
+    return found.where((found.lang_pred != language_id.UNKNOWN) & (found.score >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from teamlens.llm.storage import stored
 
@@ -11,3 +13,8 @@ def test_every_stage_keeps_the_columns_of_the_documents(spark, docs, odd):
         assert stage(spark, docs.limit(0), odd).count() == 0, name
         kept = stored(result)
     assert corpus_pipeline.STAGES[-1][1](spark, kept, odd).select("doc_id").distinct().count() == kept.count()
+
+
+def test_language_stage_leaves_clashing_columns_alone(spark, docs, odd):
+    kept = corpus_pipeline.language(spark, docs.withColumn("score", F.lit("clash")).withColumn("lang_pred", F.lit(7)), odd)
+    assert {tuple(row) for row in kept.select("score", "lang_pred").collect()} == {("clash", 7)}
