@@ -31,6 +31,8 @@ ORDER = 5
 CHUNK = 1 << 20
 SHARD_ROWS = 4_000_000
 SIDE = 0x9E3779B97F4A7C15
+# Words of 64 bits in the filter of trusted ids: the most rows that it broadcasts.
+FILTER_WORDS = 1 << 18
 
 
 def codes(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,6 +208,23 @@ def add_perplexity(docs: DataFrame, folder: str, columns: list[str], order: int
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, perplexity double")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The columns ``doc_id`` and ``text`` of documents whose id is in the column ``known``, which has no repeats.
+
+    A bit filter of fixed size first drops most of the others, so their texts
+    are not shuffled for the exact join.  With very many ids the filter fills up
+    and drops fewer; the result stays the same.
+    """
+    def place(key: str) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit("filter")), F.lit(64 * FILTER_WORDS))
+
+    bits = ids.select(place("known").alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
+    placed = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("place", place("doc_id"))
+    likely = placed.join(F.broadcast(bits), F.shiftright("place", 6) == F.col("word")).where(F.getbit("bits", F.col("place").bitwiseAND(63).cast("int")) == 1)
+    # An inner join, since Spark would move a semi join below the filter.
+    return likely.join(ids, F.col("doc_id") == F.col("known")).select("doc_id", "text")
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, columns: list[str], quantile: float = 0.995, least: int = 20) -> DataFrame:
     """The given columns as ``row``, with ``perplexity``, ``limit`` and ``kept``.
 
@@ -214,9 +233,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, columns: list[str], quant
     one where a language has fewer than ``least`` of them or is missing.  Without
     any held-out document there is no limit.  A text without perplexity is not kept.
     """
-    known = trusted.select(F.col("doc_id").alias("known")).where("known IS NOT NULL").distinct()
+    known = trusted.select(F.col("doc_id").cast("long").alias("known")).where("known IS NOT NULL").distinct()
     held_out = F.pmod(F.xxhash64("known"), F.lit(5)) == 0
-    folder = train(docs.join(known.where(~held_out), F.col("doc_id") == F.col("known"), "left_semi").select("text"))
+    folder = train(with_ids(docs, known.where(~held_out)))
     needed = [*dict.fromkeys([*columns, "doc_id", "lang"])]
     scored = stored(add_perplexity(docs, folder, needed), "perplexity")
     good = scored.select("row.doc_id", "row.lang", "perplexity").join(known.where(held_out), F.col("doc_id") == F.col("known"), "left_semi")

@@ -42,6 +42,15 @@ def test_quality_separates_labelled_documents(spark, data_dir):
     assert judged[judged.quality == 0].kept.mean() < 0.25
 
 
+@pytest.mark.parametrize("words", [1, perplexity.FILTER_WORDS])
+def test_documents_with_ids_whatever_the_filter_lets_through(spark, monkeypatch, words):
+    monkeypatch.setattr(perplexity, "FILTER_WORDS", words)
+    docs = spark.range(-500, 2_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit(1).alias("word"))
+    ids = spark.range(-700, 1_000, 7).select(F.col("id").alias("known"))
+    found = perplexity.with_ids(docs.union(docs.where("doc_id = 0")).union(docs.limit(1).selectExpr("CAST(NULL AS BIGINT)", "text", "word")), ids)
+    assert sorted(row.doc_id for row in found.collect()) == sorted([0, *(i for i in range(-700, 1_000, 7) if i >= -500)])
+
+
 def test_quality_of_odd_rows(docs):
     judged = perplexity.judge_quality(docs, docs.where("doc_id < 500").select("doc_id"), docs.columns)
     rows = judged.collect()
