@@ -40,6 +40,9 @@ def test_quality_separates_labelled_documents(spark, data_dir):
     judged = jobs.document_quality(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").toPandas()
     assert judged[judged.quality == 1].kept.mean() > 0.985
     assert judged[judged.quality == 0].kept.mean() < 0.25
+    text = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").toPandas().set_index("doc_id").text
+    repeated = judged.doc_id.map(text).str.count(r"\b(\w+)[,.]?(?: \1\b[,.]?){4}") > 0
+    assert judged[(judged.quality == 0) & repeated].kept.mean() < 0.12
 
 
 @pytest.mark.parametrize("words", [1, perplexity.FILTER_WORDS])
