@@ -171,22 +171,28 @@ def _look_up(folder: str, names: list[str], wanted: np.ndarray) -> np.ndarray:
 
 
 def log_probabilities(points: np.ndarray, order: int, look_up) -> np.ndarray:
-    """Natural log probability of each character from position ``order - 1`` on, given those before it."""
-    places = np.arange(order - 1, len(points))
-    total = np.zeros(len(places))
-    left = np.arange(len(places))
-    for n in range(order, 0, -1):
-        grams = keys(points, n)
-        values = look_up(grams[places[left] - n + 1])
-        known = ~np.isnan(values)
-        total[left[known]] += values[known]
-        left = left[~known]
-        if not len(left):
-            return total
-        contexts = keys(points, n - 1)[places[left] - n + 1]
-        total[left] += np.nan_to_num(look_up(~contexts))
-    total[left] += look_up(keys(np.zeros(1, "<u4"), 0)[:1])
-    return total
+    """Natural log probability of each character from position ``order - 1`` on, given those before it.
+
+    Each distinct n-gram is worked out once, and all orders that it may back off
+    to are looked up together, so the model is gone through once.
+    """
+    _, first, back = np.unique(keys(points, order), return_index=True, return_inverse=True)
+    windows = points[first[:, None] + np.arange(order)].ravel()
+    last = np.arange(order - 1, len(windows), order)
+    orders = range(order, 0, -1)
+    grams = [keys(windows, n)[last - n + 1] for n in orders]
+    contexts = [~keys(windows, n - 1)[last - n + 1] for n in orders]
+    values = look_up(np.concatenate([*grams, *contexts, keys(np.zeros(1, "<u4"), 0)[:1]]))
+    found = values[:-1].reshape(2, order, len(first))
+    total = np.zeros(len(first))
+    left = np.ones(len(first), bool)
+    for gram, backoff in zip(*found):
+        known = left & ~np.isnan(gram)
+        total[known] += gram[known]
+        left &= ~known
+        total[left] += np.nan_to_num(backoff[left])
+    total[left] += values[-1]
+    return total[back]
 
 
 def add_perplexity(docs: DataFrame, folder: str, columns: list[str], order: int = ORDER) -> DataFrame:

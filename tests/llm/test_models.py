@@ -35,6 +35,17 @@ def test_kneser_ney_probabilities_sum_to_one(spark):
         assert math.isclose(sum(map(math.exp, logs)), 1, rel_tol=1e-6)
 
 
+def test_texts_go_through_the_model_once():
+    sizes = []
+
+    def look_up(wanted):
+        sizes.append(len(wanted))
+        return np.full(len(wanted), np.nan)
+
+    assert len(perplexity.log_probabilities(perplexity.codes(["abc", None, "", "abd"], 3)[0], 3, look_up)) == 14 - 2
+    assert len(sizes) == 1
+
+
 def test_quality_separates_labelled_documents(spark, data_dir):
     root = str(data_dir / "sf0.1")
     judged = jobs.document_quality(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").toPandas()
