@@ -1,11 +1,11 @@
 """Approximate nearest neighbours over learned partitions.
 
-A neighbour graph over a bounded sample is cut into parts of equal size with
-few edges between them; a small classifier then learns what share of a
-vector's neighbours each part holds.  Every vector is filed under its most
-probable part.  A query visits its most probable parts, as many as are expected
-to hold the wanted share of its neighbours, and is compared exactly with all
-vectors there.
+A graph of the closest directions in a bounded sample is cut into parts of equal
+size with few edges between them, and a small classifier learns to file every
+vector under a part by its direction.  A second one learns what share of a
+query's neighbours, by inner product, is filed under each part.  A query visits
+its most probable parts, as many as are expected to hold the wanted share of its
+neighbours, and is compared exactly with all vectors there.
 
 Nearness is the largest inner product, computed in double precision.  Vectors
 that are missing, all zero or hold missing or non-finite components, or whose
@@ -122,14 +122,24 @@ def learn_router(vectors: DataFrame, parts: int = 16, sample: int = SAMPLE, link
     chosen = usable(vectors).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
     rows = [row["embedding"] for row in chosen.select("embedding").collect()]
     points = np.array([row for row in rows if len(row) == len(rows[0])], np.float64).reshape(-1, len(rows[0]) if rows else 1)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    return fit_partitions(points, parts, links)
+
+
+def fit_partitions(points: np.ndarray, parts: int, links: int) -> list[np.ndarray]:
+    """The layers of the classifier that files vectors, then of the one that routes queries."""
     if len(points) < 4 * parts:
-        return [np.zeros((points.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)]  # one part holds all
-    near = neighbour_graph(points, min(links, len(points) - 1))
-    part = balanced_parts(points, near, parts)
-    shares = np.zeros((len(points), parts))
-    np.add.at(shares, (np.repeat(np.arange(len(points)), near.shape[1]), part[near].ravel()), 1 / near.shape[1])
-    return fit_router(points, shares)
+        return [np.zeros((points.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)] * 2  # one part holds all
+    links = min(links, len(points) - 1)
+    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
+
+    def shares(near: np.ndarray, part: np.ndarray) -> np.ndarray:
+        held = np.zeros((len(points), parts))
+        np.add.at(held, (np.repeat(np.arange(len(points)), links), part[near].ravel()), 1 / links)
+        return held
+
+    close = neighbour_graph(directions, links)
+    filing = fit_router(directions, shares(close, balanced_parts(directions, close, parts)))
+    return filing + fit_router(directions, shares(neighbour_graph(points, links), route(points, filing).argmax(axis=1)))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, router: list[np.ndarray], k: int = 20, coverage: float = 0.93) -> DataFrame:
@@ -149,7 +159,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, router: list[np.ndarray], k:
                 if not batch.num_rows:
                     continue
                 points = batch.column(1).flatten().to_numpy().reshape(-1, width)
-                shares = route(points, router)
+                shares = route(points, router[4 * role :][:4])
                 row, part = np.nonzero(visited(shares, coverage)) if role else (np.arange(len(points)), shares.argmax(axis=1))
                 taken = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), taken.column(0), taken.column(1)], ["part", "vec_id", "embedding"])

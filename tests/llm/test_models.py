@@ -98,6 +98,16 @@ def test_neighbours_recall_and_order(spark, data_dir):
     assert all(len(near) == 20 and near == sorted(near, key=lambda x: (-x[1], x[0])) for near in found.values())
 
 
+def test_neighbours_recall_with_unequal_lengths(spark, data_dir):
+    rows = spark.read.parquet(str(data_dir / "sf0.1/embeddings.parquet")).select("vec_id", "embedding").collect()
+    rows = [(key, [x * (3.0 if v[0] > 0.15 else 1.0) for x in v]) for key, v in rows]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    expected, found = brute_force(rows, 20), {}
+    for row in neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), neighbours.learn_router(vectors)).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    assert np.mean([len({key for key, _ in expected[q]} & found[q]) / 20 for q in expected]) >= 0.92
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.5, 0.5]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (40, [None, 1.0]), (7, [float("inf"), 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
