@@ -9,11 +9,12 @@ neighbours, and is compared exactly with all vectors there.
 
 Nearness is the largest inner product, computed in double precision.  Vectors
 that are missing, all zero or hold missing or non-finite components, or whose
-length differs from the sample's, take no part.
+length differs from the sample's most common one, take no part.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,7 +122,8 @@ def learn_router(vectors: DataFrame, parts: int = 16, sample: int = SAMPLE, link
     """Fit the partitions on at most ``sample`` vectors, chosen by a hash of their id."""
     chosen = usable(vectors).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
     rows = [row["embedding"] for row in chosen.select("embedding").collect()]
-    points = np.array([row for row in rows if len(row) == len(rows[0])], np.float64).reshape(-1, len(rows[0]) if rows else 1)
+    width = Counter(map(len, rows)).most_common(1)[0][0] if rows else 1
+    points = np.array([row for row in rows if len(row) == width], np.float64).reshape(-1, width)
     return fit_partitions(points, parts, links)
 
 

@@ -118,6 +118,13 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest(vectors.limit(0), vectors, neighbours.learn_router(vectors.limit(0))).count() == 0
 
 
+def test_one_vector_of_another_length_does_not_set_the_length(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "vec_id long, embedding array<double>")
+    for key in range(100, 110):  # some of these ids hash before all others
+        odd_one = spark.createDataFrame([(key, [1.0, 2.0, 3.0])], vectors.schema)
+        assert neighbours.learn_router(vectors.union(odd_one))[0].shape[0] == 2
+
+
 @pytest.mark.parametrize(
     ("url", "host", "path", "rule", "verdict"),
     [
