@@ -149,7 +149,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, router: list[np.ndarray], k:
 
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
-    ``vec_id``, and repeated rows are candidates of their own.  A part with more
+    ``vec_id``, and repeated rows of ``vectors`` are candidates of their own, while
+    a repeated row of ``queries`` is asked once.  A part with more
     than ``PIECE`` vectors is dealt over several tasks, so copies of one vector
     cannot fill a task; each sends on at most ``k`` candidates of a query.
     """
@@ -180,7 +181,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, router: list[np.ndarray], k:
     sizes = dict(held.groupBy("part").count().collect())  # a row per part
     pieces = F.get(F.array(*[F.lit(-(-sizes.get(part, 1) // PIECE)) for part in range(len(router[3]))]), F.col("part"))
     candidates = held.withColumn("task", F.pmod(F.monotonically_increasing_id(), pieces).cast("int"))
-    asked = filed(queries, 1).withColumn("task", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    asked = filed(queries.select("vec_id", "embedding").distinct(), 1).withColumn("task", F.explode(F.sequence(F.lit(0), pieces - 1)))
     pairs = candidates.groupBy("part", "task").cogroup(asked.groupBy("part", "task")).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

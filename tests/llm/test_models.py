@@ -125,6 +125,13 @@ def test_one_vector_of_another_length_does_not_set_the_length(spark):
         assert neighbours.learn_router(vectors.union(odd_one))[0].shape[0] == 2
 
 
+def test_repeated_queries_are_asked_once(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(9)], "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id = 0")
+    found = neighbours.nearest(vectors, asked.union(asked).union(asked), neighbours.learn_router(vectors), k=4)
+    assert [(row["rank"], row.vec_id) for row in found.orderBy("rank").collect()] == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 @pytest.mark.parametrize(
     ("url", "host", "path", "rule", "verdict"),
     [
