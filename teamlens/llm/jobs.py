@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamlens.llm import byte_bpe, exact_dedup, language_id, neighbours, packing, perplexity, simhash, token_counts, token_files, url_filter
+from teamlens.llm import byte_bpe, conversations, exact_dedup, language_id, merkle, neighbours, packing, perplexity, personal_data, simhash, token_counts, token_files, url_filter
 from teamlens.llm.storage import new_folder
 from teamlens.llm.words import tokenizer_file
 
@@ -99,3 +99,23 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     weights = url_filter.train(url_filter.labelled_urls(spark))
     judged = url_filter.judge_urls(_table(spark, root, "pages").select("page_id", "url"), URL_RULES, weights)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def verify_documents(docs: DataFrame) -> DataFrame:
+    """Check the text claimed for every document (``claimed_text``) against the manifest of ``docs``."""
+    proofs = merkle.build_manifest(docs, "claimed_text")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repair_conversations(rows: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation."""
+    return conversations.repair_report(rows, conv_ids)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places found."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [personal_data.count_of(kind.name, "certain").alias(f"n_{kind.name}") for kind in personal_data.CERTAIN]
+    certain = personal_data.listed(F.col("certain"))
+    return found.select("doc_id", *counts, F.sha2(certain, 256).alias("base_sha256"), personal_data.listed(F.concat("certain", "doubtful")).alias("spans"))
