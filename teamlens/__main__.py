@@ -15,7 +15,7 @@ from teamlens.plans.catalog import JOBS
 from teamlens.plans.inputs import AS_OF_CONF
 
 # Jobs whose report has a status per node; the command fails when a node fails.
-GATED = ("refresh_all", "refresh_selected")
+GATED = ("refresh_all", "refresh_from_csv", "refresh_selected")
 # Jobs that can be limited to one node or layer, or to the checks of one relation.
 SELECTIVE = ("refresh_selected", "audit_checks")
 
@@ -23,7 +23,7 @@ SELECTIVE = ("refresh_selected", "audit_checks")
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="teamlens")
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("root", help="folder holding <table>.parquet for the raw inputs")
+    parser.add_argument("root", help="folder holding <table>.parquet (refresh_from_csv: <table>.csv) for the raw inputs")
     parser.add_argument("--as-of", help="reporting date of dated jobs")
     parser.add_argument("--only", help="node or layer to refresh, or relation to audit")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")

@@ -30,6 +30,7 @@ JOBS = {
     "audit_checks": quality_jobs.audit_checks,
     "load_raw_tables": refresh.load_raw_tables,
     "refresh_all": refresh.refresh_all,
+    "refresh_from_csv": refresh.refresh_from_csv,
     "refresh_selected": refresh.refresh_selected,
     "publish_marts_views": refresh.publish_marts_views,
     "export_marts_jdbc": refresh.export_marts_jdbc,

@@ -22,11 +22,12 @@ from teamlens.operators.tables import fingerprint, row_counts
 from teamlens.plans.checks import checks_of, failure_counts, metric_tables
 from teamlens.plans.inputs import Inputs, resolve_as_of
 from teamlens.plans.views import publish_metric_views
-from teamlens.schemas import METRICS, RAW_TABLES, STAGED_TABLES
+from teamlens.schemas import METRICS, RAW_SCHEMAS, RAW_TABLES, STAGED_TABLES
+from teamlens.sources.csv import read_csv
 from teamlens.sources.jdbc import read_jdbc, write_jdbc
 from teamlens.sources.raw import read_raw_table, read_raw_tables
 from teamlens.sources.store import TableStore
-from teamlens.sources.views import publish_view
+from teamlens.sources.views import publish_stored
 
 INPUTS: dict[str, tuple[str, ...]] = {
     **{name: () for name in RAW_TABLES},
@@ -45,6 +46,9 @@ ORDER = list(INPUTS)
 ROW_COUNT = "_rows"
 LAYERS = {"raw": list(RAW_TABLES), "staging": list(STAGED_TABLES), "marts": list(METRICS)}
 
+# Stored table of the nodes that the last refresh skipped, with the versions they had then.
+SKIPPED = "skipped_nodes"
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("node", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -61,19 +65,42 @@ class _Refresh:
         self.root = root
         self.as_of = as_of
         self.store = TableStore(spark, store_root(spark, root))
+        self.loaded: set[str] = set()
+
+    def load_together(self, raw: dict[str, DataFrame]) -> None:
+        """Store raw tables, none unless all of them can be read, for the run to take as they are."""
+        self.store.write_together(raw)
+        self.loaded = set(raw)
+
+    def skipped_before(self) -> dict[str, str]:
+        """Nodes skipped by the last refresh and not stored since: their tables belong to older inputs."""
+        if not self.store.exists(SKIPPED):
+            return {}
+        rows = self.store.read(SKIPPED).collect()
+        return {r["node"]: r["version"] for r in rows if self.store.current_version(r["node"]) == r["version"]}
+
+    def record_skipped(self, before: dict[str, str], selected: list[str], status: dict[str, str]) -> None:
+        now = {node: version for node, version in before.items() if node not in selected}
+        for node in STAGED_TABLES:
+            if status.get(node) == "skip" and self.store.exists(node):
+                now[node] = self.store.current_version(node)
+        if now != before:
+            self.store.write(SKIPPED, self.spark.createDataFrame(list(now.items()), "node string, version string"))
 
     def stored(self, name: str) -> DataFrame:
         return self.store.read(name)
 
     def build(self, node: str) -> DataFrame:
-        if node in RAW_TABLES:
+        if node in self.loaded:
+            df = self.stored(node)
+        elif node in RAW_TABLES:
             df = self.store.write_and_read(node, read_raw_table(self.spark, self.root, node))
         elif node in STAGED_TABLES:
             df = self.store.write_and_read(node, self.stage(node))
-            publish_view(df, node)
+            publish_stored(self.store, node)
         else:
             for name in INPUTS[node]:
-                publish_view(self.stored(name), name)
+                publish_stored(self.store, name)
             df = publish_metric_views(self.spark, self.as_of, [node])[node]
         return df
 
@@ -106,11 +133,12 @@ class _Refresh:
     def run(self, selected: list[str]) -> DataFrame:
         status: dict[str, str] = {}
         report = []
+        skipped = self.skipped_before()
         for node in ORDER:
             if node not in selected:
                 continue
             blocked = any(
-                status.get(i) != "pass" if i in selected else not self.store.exists(i)
+                status.get(i) != "pass" if i in selected else i in skipped or not self.store.exists(i)
                 for i in INPUTS[node]
             )
             if blocked:
@@ -120,6 +148,7 @@ class _Refresh:
             rows, failed = self.measure(node, self.build(node))
             status[node] = "fail" if failed else "pass"
             report.append((node, status[node], rows, failed))
+        self.record_skipped(skipped, selected, status)
         return self.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -131,6 +160,34 @@ def refresh_all(spark: SparkSession, root: str, as_of=None, checks: bool = True)
     return _Refresh(spark, root, resolve_as_of(spark, as_of), checks).run(ORDER)
 
 
+def refresh_from_csv(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """:func:`refresh_all` on ``<root>/<table>.csv``, leaving metrics that other sessions can read by name.
+
+    All five files are read and stored before anything is staged, so a malformed
+    line fails the job and leaves the stored tables as they were.  Metrics that
+    were not skipped are stored too and entered in the session's catalog; with a
+    shared metastore every session finds them there, and :func:`open_metrics`
+    finds them without one.
+    """
+    job = _Refresh(spark, root, resolve_as_of(spark, as_of))
+    job.load_together({name: read_csv(spark, f"{root.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name]) for name in RAW_TABLES})
+    report = job.run(ORDER)
+    for row in report.collect():
+        if row["node"] in METRICS and row["status"] != "skip":
+            job.store.write(row["node"], spark.table(row["node"]))
+            publish_stored(job.store, row["node"], lasting=True)
+    return report
+
+
+def open_metrics(spark: SparkSession, root: str) -> list[str]:
+    """Publish in this session the metrics that :func:`refresh_from_csv` stored for ``root``; returns their names."""
+    store = TableStore(spark, store_root(spark, root))
+    found = [name for name in METRICS if store.exists(name)]
+    for name in found:
+        publish_stored(store, name)
+    return found
+
+
 def selection(only: str) -> list[str]:
     if only in LAYERS:
         return LAYERS[only]
@@ -145,7 +202,8 @@ def refresh_selected(
     """Rebuild one node or layer from stored inputs and run only its checks.
 
     Unselected inputs are read as stored by an earlier refresh and count as
-    passing; a selected node whose stored input is missing is skipped.
+    passing.  A selected node is skipped if a stored input is missing, or left
+    from before a refresh that skipped it.
     """
     return _Refresh(spark, root, resolve_as_of(spark, as_of), checks).run(selection(only))
 
@@ -171,7 +229,7 @@ def publish_marts_views(spark: SparkSession, root: str, as_of=None) -> DataFrame
             job.build(name)
     for name in STAGED_TABLES:
         if job.store.exists(name):
-            publish_view(job.stored(name), name)
+            publish_stored(job.store, name)
         else:
             job.build(name)
     views = publish_metric_views(spark, job.as_of)

@@ -4,7 +4,8 @@ Each write goes to a new version folder; the version becomes current only when
 an empty commit marker named after it is created, which is a single atomic file
 creation.  A job stopped mid-write leaves an uncommitted folder that readers
 never see, so a stored table is always complete: the old one or the new one.
-Nothing is deleted; earlier versions stay readable by name.
+Earlier versions stay readable by name until :meth:`TableStore.empty_superseded`
+replaces them by empty ones.
 
 Layout under the store root::
 
@@ -69,20 +70,34 @@ class TableStore:
             raise FileNotFoundError(f"no stored table {name} under {self.root}")
         return self.spark.read.parquet(self.folder_of(name, version))
 
-    def upsert(self, name: str, rows: DataFrame, keys: list[str], version: str) -> bool:
-        """Replace the rows of ``keys`` present in ``rows`` and add new keys, as version ``version``.
+    def current_sql(self, name: str) -> str:
+        """A query of the table that finds the current version each time it runs.
 
-        Returns False, changing nothing, when ``version`` was committed before,
-        so replaying a stream batch is a no-op.
+        The newest commit marker names the folder, which then prunes the scan as
+        a partition; two bytes before the name hold its length.
         """
-        if self.has_version(name, version):
-            return False
-        current = self.read(name) if self.exists(name) else None
-        merged = rows if current is None else current.join(
-            rows.select(*keys), keys, "left_anti"
-        ).unionByName(rows)
-        self.write(name, merged, version=version)
-        return True
+        columns = ", ".join(f"`{column}`" for column in self.read(name).columns)
+        newest = f"SELECT max_by(substring(value, 3), _metadata.file_name) FROM text.`{self.table_dir(name)}/_commits`"
+        return f"SELECT {columns} FROM parquet.`{self.table_dir(name)}` WHERE v = ({newest})"
+
+    def empty_superseded(self, name: str) -> int:
+        """Replace every version but the current one by an empty table; returns how many held rows.
+
+        This includes folders that a stopped job left uncommitted, so nothing
+        else may write to the table meanwhile.
+        """
+        current = self.folder_of(name, self.current_version(name))
+        fs, table = self._fs(self.table_dir(name))
+        emptied = 0
+        for status in fs.listStatus(table):
+            folder = f"{self.table_dir(name)}/{status.getPath().getName()}"
+            if not status.getPath().getName().startswith("v=") or folder == current:
+                continue
+            old = self.spark.read.schema(self.read(name).schema).parquet(folder)
+            if not old.isEmpty():
+                self.spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(folder)
+                emptied += 1
+        return emptied
 
     def has_version(self, name: str, version: str) -> bool:
         fs, marker = self._fs(f"{self.table_dir(name)}/_commits/{version}")
@@ -116,11 +131,25 @@ class TableStore:
         this write was committed.
         """
         version = version or f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
+        self._commit(name, version, self._write_folder(name, df, version, partition_by))
+        return version
+
+    def write_together(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables, none before all of them are written."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        folders = {name: self._write_folder(name, df, version) for name, df in tables.items()}
+        for name, folder in folders.items():
+            self._commit(name, version, folder)
+
+    def _write_folder(self, name: str, df: DataFrame, version: str, partition_by: list[str] | None = None) -> str:
         folder = f"{version}.{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(name, folder))
+        return folder
+
+    def _commit(self, name: str, version: str, folder: str) -> None:
         commits = f"{self.table_dir(name)}/_commits"
         fs, pending = self._fs(f"{commits}/.pending-{uuid.uuid4().hex}")
         out = fs.create(pending, False)
@@ -128,7 +157,6 @@ class TableStore:
         out.close()
         if not fs.rename(pending, self._Path(f"{commits}/{version}")):
             raise FileExistsError(f"version {version} of {name} was committed by another writer")
-        return version
 
     def write_and_read(self, name: str, df: DataFrame) -> DataFrame:
         return self.read(name, self.write(name, df))

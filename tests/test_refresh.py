@@ -5,7 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from teamlens.config import store_root
 from teamlens.plans import quality_jobs, refresh
+from teamlens.sources.store import TableStore
 from tests import fixtures
 
 
@@ -13,6 +15,10 @@ def folder(spark, **overrides):
     return fixtures.write_folder(spark, tempfile.mkdtemp(prefix="teamlens-fixture-") + "/raw", **overrides)
 
 
+def stored(spark, root):
+    return TableStore(spark, store_root(spark, root))
+
+
 def report(df):
     return {r["node"]: (r["status"], r["rows_written"], r["failed_checks"]) for r in df.collect()}
 
@@ -47,12 +53,52 @@ def test_views_follow_replaced_staging(spark):
     counts = {r[0]: r[1] for r in refresh.publish_marts_views(spark, root, fixtures.AS_OF).collect()}
     assert counts["events_per_region"] == 2
     before = spark.table("rsvp_summary").count()
-    from teamlens.sources.views import publish_view
-
-    publish_view(spark.table("stg_event_rsvps").where(F.col("event_id") != "e3"), "stg_event_rsvps")
+    store = stored(spark, root)
+    store.write("stg_event_rsvps", store.read("stg_event_rsvps").where(F.col("event_id") != "e3"))
     assert spark.table("rsvp_summary").count() == before - 3
 
 
+def test_selected_metrics_do_not_use_tables_that_a_refresh_skipped(spark):
+    root = folder(spark, memberships=fixtures.memberships_rows(m4_role="member"))
+    refresh.refresh_all(spark, root, fixtures.AS_OF)
+    # The role "coach" is not accepted, so RSVPs are not staged anew.
+    fixtures.frames(spark)["memberships"].write.mode("overwrite").parquet(f"{root}/memberships.parquet")
+    assert report(refresh.refresh_all(spark, root, fixtures.AS_OF))["stg_event_rsvps"][0] == "skip"
+    marts = report(refresh.refresh_selected(spark, root, "marts", fixtures.AS_OF))
+    assert {node for node, row in marts.items() if row[0] == "skip"} == {"rsvp_summary", "attendance_rate_30_days", "new_vs_returning_members"}
+    assert report(refresh.refresh_selected(spark, root, "stg_event_rsvps", fixtures.AS_OF))["stg_event_rsvps"][0] == "pass"
+    assert {row[0] for row in report(refresh.refresh_selected(spark, root, "marts", fixtures.AS_OF)).values()} == {"pass"}
+
+
+def csv_folder(spark, root):
+    """The tables of ``root`` as CSV files."""
+    out = tempfile.mkdtemp(prefix="teamlens-csv-") + "/raw"
+    for name in ("country_codes", "teams", "memberships", "team_events", "event_rsvps"):
+        spark.read.parquet(f"{root}/{name}.parquet").coalesce(1).write.csv(f"{out}/{name}.csv", header=True, escape='"', timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return out
+
+
+def test_refresh_from_csv_equals_refresh_from_parquet(spark):
+    root = folder(spark, memberships=fixtures.memberships_rows(m4_role="member"), teams=[*fixtures.teams_rows(), ("t6", 'a "quoted"\nteam, ', "NOR", fixtures.ts("2023-01-01 00:00:00.000001"))])
+    files = csv_folder(spark, root)
+    assert report(refresh.refresh_from_csv(spark, files, fixtures.AS_OF)) == report(refresh.refresh_all(spark, root, fixtures.AS_OF))
+    assert stored(spark, files).read("teams").exceptAll(spark.read.parquet(f"{root}/teams.parquet")).count() == 0
+    other = spark.newSession()
+    assert other.table("events_per_region").count() == 2
+    assert len(refresh.open_metrics(other, files)) == 5 and other.table("rsvp_summary").count() > 0
+
+
+def test_malformed_csv_leaves_stored_tables_alone(spark):
+    files = csv_folder(spark, folder(spark))
+    refresh.refresh_from_csv(spark, files, fixtures.AS_OF)
+    versions = {name: stored(spark, files).versions(name) for name in ("country_codes", "event_rsvps", "stg_teams")}
+    with open(f"{files}/event_rsvps.csv/part-more.csv", "w") as file:
+        file.write("header\nr99,e1,m1,one,\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        refresh.refresh_from_csv(spark, files, fixtures.AS_OF)
+    assert versions == {name: stored(spark, files).versions(name) for name in versions}
+
+
 def test_schema_mismatch_fails_before_storing(spark):
     from teamlens.sources.raw import SchemaMismatch
 
@@ -111,9 +157,7 @@ def test_ungated_build_and_one_relation_audit(spark):
 
 
 def test_stored_raw_tables_read_back_unchanged(spark, odd):
-    from teamlens.config import store_root
     from teamlens.sources.raw import read_raw_table
-    from teamlens.sources.store import TableStore
 
     counts = {r[0]: r[1] for r in refresh.load_raw_tables(spark, odd).collect()}
     store = TableStore(spark, store_root(spark, odd))
@@ -124,9 +168,6 @@ def test_stored_raw_tables_read_back_unchanged(spark, odd):
 
 
 def test_audit_sees_damage_in_a_stored_table(spark):
-    from teamlens.config import store_root
-    from teamlens.sources.store import TableStore
-
     root = folder(spark, memberships=fixtures.memberships_rows(m4_role="member"))
     refresh.refresh_all(spark, root, fixtures.AS_OF)
     assert quality_jobs.audit_checks(spark, root, fixtures.AS_OF).where("failures > 0").count() == 0

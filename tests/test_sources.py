@@ -3,8 +3,9 @@
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
-from teamlens.sources.csv import read_country_codes_csv
+from teamlens.sources.csv import csv_records, read_country_codes_csv, read_csv
 from teamlens.sources.store import TableStore
 
 # Made-up countries for the test, with the features of a real lookup: a misspelt
@@ -38,13 +39,43 @@ def test_country_codes_csv(spark):
     assert rows["QDD"]["alpha_two"] == "NA" and rows["QDD"]["sub_region"] is None
 
 
-@pytest.mark.parametrize("line", ["Bad,XX,XXX,1,iso\n", "Bad,XX,XXX,notanumber,i,r,s,ir,1,2,3\n"])
+def test_quoted_line_breaks_across_splits(spark):
+    """Records with line breaks, quotes and white space, also where a split of the file cuts them."""
+    rows, text = [], "k,note,at\r\n"
+    for i in range(400):
+        note = ["plain", ' outer space ', 'two\nlines', 'a ""quoted"" word\n\n"" three, lines\r\n', "null", "", "\u200bhidden", 'one "" mark'][i % 8]
+        quoted = i % 8 not in (0, 1, 4, 6)
+        text += f'{i},{chr(34) * quoted}{note}{chr(34) * quoted},2024-01-01 00:00:00.{i:06d}\r\n'
+        rows.append((i, note.replace('""', '"') if note not in ("", "null") else None, i))
+    path = write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert csv_records(spark, path).count() == 400
+        got = read_csv(spark, path, T.StructType.fromDDL("k int, note string, at timestamp")).selectExpr("k", "note", "unix_micros(at) - 1704067200000000").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(map(tuple, got)) == rows
+
+
+def test_types_are_inferred_without_a_schema(spark):
+    read = read_csv(spark, write('a-b,c\n1,"x\ny"\n2,z\n'))
+    assert read.dtypes == [("a-b", "int"), ("c", "string")] and sorted(map(tuple, read.collect())) == [(1, "x\ny"), (2, "z")]
+
+
+def test_unclosed_quote_fails(spark):
+    with pytest.raises(Exception, match="never closed"):
+        read_country_codes_csv(spark, write(CSV + 'Bad,"XX,XXX\n')).collect()
+
+
+@pytest.mark.parametrize("line", ["Bad,XX,XXX,1,iso,r,s,i,1,2,3,4\n", "Bad,XX,XXX,1,iso\n", "Bad,XX,XXX,notanumber,i,r,s,ir,1,2,3\n"])
 def test_malformed_csv_line_fails(spark, line):
     with pytest.raises(Exception):
         read_country_codes_csv(spark, write(CSV + line)).count()
 
 
-def test_store_replaces_atomically_and_upserts_once(spark):
+def test_store_replaces_atomically(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="teamlens-store-"))
     assert not store.exists("t")
     store.write("t", spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
@@ -52,14 +83,25 @@ def test_store_replaces_atomically_and_upserts_once(spark):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "c")]
     assert len(store.versions("t")) == 2
     rows = spark.createDataFrame([(1, "d"), (3, "e")], "k int, v string")
-    assert store.upsert("t", rows, ["k"], "99999999999999999999")
-    assert not store.upsert("t", rows, ["k"], "99999999999999999999")
-    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "d"), (3, "e")]
     store.write("t", rows, tag="batch-7")
     assert store.has_tag("t", "batch-7")
     assert not store.has_tag("t", "batch-8") and not store.has_tag("t", "7")
 
 
+def test_views_follow_the_table_and_old_versions_can_be_emptied(spark):
+    from teamlens.sources.views import publish_stored
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="teamlens-store-"))
+    first = store.write("followed", spark.range(3))
+    publish_stored(store, "followed")
+    publish_stored(store, "followed", lasting=True)
+    store.write("followed", spark.range(5))
+    assert spark.table("followed").count() == 5
+    assert spark.newSession().table("followed").count() == 5
+    assert store.empty_superseded("followed") == 1 and store.empty_superseded("followed") == 0
+    assert store.read("followed", first).count() == 0 and spark.table("followed").count() == 5
+
+
 def test_jdbc_round_trip(spark):
     from teamlens.sources.jdbc import read_jdbc, write_jdbc
 
