@@ -1,4 +1,7 @@
-"""Incremental maintenance of stored RSVP tables from batches of new and late rows."""
+"""Incremental maintenance of stored RSVP tables from batches of new and late rows.
+
+Only the buckets that hold a batch's keys are rewritten.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamlens.operators import answers, metrics
 from teamlens.plans.inputs import Inputs
+from teamlens.sources.keyed import KeyedTable
 from teamlens.sources.store import TableStore
 
 
@@ -16,32 +20,35 @@ def merge_rsvp_batch(store: TableStore, table: str, staged_batch: DataFrame) ->
     in another order, gives the same table: a restart that reapplies a batch
     changes nothing.
     """
-    merged = (
-        answers.upsert_event_rsvps(store.read(table), staged_batch)
-        if store.exists(table)
-        else answers.latest_by_rsvp_id(staged_batch)
-    )
-    return store.write_and_read(table, merged)
+    stored = KeyedTable(store, table, ["event_rsvp_id"])
+    stored.finish()
+    latest = answers.latest_by_rsvp_id(staged_batch)
+    if stored.exists():
+        latest = answers.upsert_event_rsvps(stored.matching(latest), latest)
+    stored.upsert(latest)
+    return stored.read()
 
 
 def store_rsvp_summary(spark: SparkSession, root: str, store: TableStore, table: str,
                        raw_rsvps: DataFrame) -> DataFrame:
-    """Store the RSVP summary of ``raw_rsvps`` staged against the parents in ``root``."""
+    """Store the RSVP summary of ``raw_rsvps`` staged against the parents in ``root``, once."""
     staged = Inputs(spark, root).staged_rsvps_of(raw_rsvps)
-    return store.write_and_read(table, metrics.rsvp_summary(staged))
+    stored = KeyedTable(store, table, ["event_id", "rsvp_date"])
+    stored.upsert(metrics.rsvp_summary(staged), "first load")
+    return stored.read()
 
 
 def add_rsvp_batch(spark: SparkSession, root: str, store: TableStore, table: str,
                    raw_batch: DataFrame, batch_id: str) -> DataFrame:
     """Add a batch of raw RSVPs to the stored summary, once per ``batch_id``.
 
-    Only event-days the batch touches are recomputed; every other stored row
-    is carried over unchanged.  Counts add up, so the commit records the batch
-    id and a restart that reaches a committed batch skips it.
+    Only event-days the batch touches are recomputed.  Their new counts are
+    stored under the batch id before they replace the old ones, so a restart
+    neither loses nor repeats the batch.
     """
-    if store.has_tag(table, batch_id):
-        return store.read(table)
-    staged = Inputs(spark, root).staged_rsvps_of(raw_batch)
-    updated = answers.add_to_rsvp_summary(store.read(table), staged)
-    store.write(table, updated, tag=batch_id)
-    return store.read(table)
+    stored = KeyedTable(store, table, ["event_id", "rsvp_date"])
+    stored.finish()
+    if not stored.has_batch(batch_id):
+        added = metrics.rsvp_summary(Inputs(spark, root).staged_rsvps_of(raw_batch))
+        stored.upsert(answers.add_summaries(stored.matching(added), added), batch_id)
+    return stored.read()

@@ -70,6 +70,15 @@ class TableStore:
             raise FileNotFoundError(f"no stored table {name} under {self.root}")
         return self.spark.read.parquet(self.folder_of(name, version))
 
+    def folders(self, name: str) -> list[str]:
+        """Names of the folders below the table's own."""
+        fs, table = self._fs(self.table_dir(name))
+        return [status.getPath().getName() for status in fs.listStatus(table)] if fs.exists(table) else []
+
+    def mark(self, name: str, version: str) -> None:
+        """Record ``version`` of a step that holds no data, for :meth:`has_version`."""
+        self._commit(name, version, "")
+
     def current_sql(self, name: str) -> str:
         """A query of the table that finds the current version each time it runs.
 
@@ -87,11 +96,10 @@ class TableStore:
         else may write to the table meanwhile.
         """
         current = self.folder_of(name, self.current_version(name))
-        fs, table = self._fs(self.table_dir(name))
         emptied = 0
-        for status in fs.listStatus(table):
-            folder = f"{self.table_dir(name)}/{status.getPath().getName()}"
-            if not status.getPath().getName().startswith("v=") or folder == current:
+        for found in self.folders(name):
+            folder = f"{self.table_dir(name)}/{found}"
+            if not found.startswith("v=") or folder == current:
                 continue
             old = self.spark.read.schema(self.read(name).schema).parquet(folder)
             if not old.isEmpty():

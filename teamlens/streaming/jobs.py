@@ -9,20 +9,20 @@ checkpoint and processes only files not yet seen.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from teamlens.config import apply_session_defaults
 from teamlens.plans.inputs import Inputs, resolve_as_of
+from teamlens.sources.keyed import KeyedTable
 from teamlens.sources.store import TableStore
 from teamlens.streaming import rsvps as s
 
 
-_STATIC: list[DataFrame] = []
-
-
-def _routed(spark: SparkSession, root: str, source_dir: str) -> DataFrame:
+@contextmanager
+def _routed(spark: SparkSession, root: str, source_dir: str) -> Iterator[DataFrame]:
     """Raw RSVPs streamed from ``source_dir`` and routed against the staged parents of ``root``.
 
     The parents' per-key row counts are persisted while the stream runs, so
@@ -32,9 +32,11 @@ def _routed(spark: SparkSession, root: str, source_dir: str) -> DataFrame:
     inp = Inputs(spark, root)
     events = inp.stg_events.select("event_id").persist()
     members = inp.stg_memberships.select("membership_id").persist()
-    _STATIC.extend([events, members])
-    raw = s.read_stream(spark, source_dir, "event_rsvps")
-    return s.route_rsvps(raw, events, members)
+    try:
+        yield s.route_rsvps(s.read_stream(spark, source_dir, "event_rsvps"), events, members)
+    finally:
+        events.unpersist()
+        members.unpersist()
 
 
 @contextmanager
@@ -55,49 +57,45 @@ def _state_partitions(spark: SparkSession):
 
 
 def _run(spark: SparkSession, start) -> None:
-    try:
-        with _state_partitions(spark):
-            query = start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        while _STATIC:
-            _STATIC.pop().unpersist()
+    with _state_partitions(spark):
+        query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def stage_rsvp_stream(spark: SparkSession, root: str, source_dir: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stage streamed RSVPs; returns the stored staged rows and the stored quarantine."""
     out = f"{work_dir}/routed"
-    _run(spark, lambda: s.start_staging(_routed(spark, root, source_dir), out, f"{work_dir}/_checkpoints/routed"))
+    with _routed(spark, root, source_dir) as routed:
+        _run(spark, lambda: s.start_staging(routed, out, f"{work_dir}/_checkpoints/routed"))
     stored = spark.read.parquet(out)
     return s.staged_rows(stored), s.quarantined_rows(stored)
 
 
 def maintain_rsvp_summary(spark: SparkSession, root: str, source_dir: str, work_dir: str) -> DataFrame:
     """Keep the RSVP summary current over streamed RSVPs; returns the maintained table."""
-    store = TableStore(spark, work_dir)
-    staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(spark, lambda: s.start_summary(staged, store, "rsvp_summary", f"{work_dir}/_checkpoints/rsvp_summary"))
-    return store.read("rsvp_summary")
+    table = KeyedTable(TableStore(spark, work_dir), "rsvp_summary", ["event_id", "rsvp_date"])
+    with _routed(spark, root, source_dir) as routed:
+        _run(spark, lambda: s.start_summary(s.staged_rows(routed), table, f"{work_dir}/_checkpoints/rsvp_summary"))
+    return table.read()
 
 
 def maintain_latest_answers(spark: SparkSession, root: str, source_dir: str, work_dir: str) -> DataFrame:
     """Keep each membership's current answer per event over streamed RSVPs."""
-    store = TableStore(spark, work_dir)
-    staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(spark, lambda: s.start_latest_answers(staged, store, "latest_rsvp_answers", f"{work_dir}/_checkpoints/latest"))
-    return store.read("latest_rsvp_answers")
+    table = KeyedTable(TableStore(spark, work_dir), "latest_rsvp_answers", ["event_id", "membership_id"])
+    with _routed(spark, root, source_dir) as routed:
+        _run(spark, lambda: s.start_latest_answers(s.staged_rows(routed), table, f"{work_dir}/_checkpoints/latest"))
+    return table.read()
 
 
 def maintain_daily_active_teams(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Keep distinct active teams per day over streamed raw events."""
     apply_session_defaults(spark)
-    store = TableStore(spark, work_dir)
+    table = KeyedTable(TableStore(spark, work_dir), "daily_active_teams", ["event_date"])
     raw_events = s.read_stream(spark, source_dir, "team_events")
-    _run(spark, lambda: s.start_daily_active_teams(raw_events, store, "daily_active_teams",
-                                    f"{work_dir}/_checkpoints/daily_active_teams"))
-    return store.read("daily_active_teams")
+    _run(spark, lambda: s.start_daily_active_teams(raw_events, table, f"{work_dir}/_checkpoints/daily_active_teams"))
+    return table.read()
 
 
 def maintain_new_vs_returning(
@@ -106,10 +104,11 @@ def maintain_new_vs_returning(
     """Keep weekly new and returning participants over streamed RSVPs."""
     as_of = resolve_as_of(spark, as_of)
     store = TableStore(spark, work_dir)
-    staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(spark, lambda: s.start_new_vs_returning(staged, store, "new_vs_returning_members",
-                                  f"{work_dir}/_checkpoints/new_vs_returning", as_of))
-    return store.read("new_vs_returning_members")
+    table = KeyedTable(store, "new_vs_returning_members", ["week_start_date"])
+    members = KeyedTable(store, "member_weeks", ["membership_id"])
+    with _routed(spark, root, source_dir) as routed:
+        _run(spark, lambda: s.start_new_vs_returning(s.staged_rows(routed), table, members, f"{work_dir}/_checkpoints/new_vs_returning", as_of))
+    return table.read()
 
 
 def counts_with_watermark(
@@ -117,8 +116,8 @@ def counts_with_watermark(
 ) -> DataFrame:
     """Daily status counts finalized after ``lateness``; rows arriving later are dropped."""
     out = f"{work_dir}/daily_counts"
-    staged = s.staged_rows(_routed(spark, root, source_dir))
-    _run(spark, lambda: s.start_counts_with_watermark(staged, out, f"{work_dir}/_checkpoints/daily_counts", lateness))
+    with _routed(spark, root, source_dir) as routed:
+        _run(spark, lambda: s.start_counts_with_watermark(s.staged_rows(routed), out, f"{work_dir}/_checkpoints/daily_counts", lateness))
     return spark.read.parquet(out)
 
 
@@ -127,7 +126,7 @@ def quarantine_alerts(
 ) -> DataFrame:
     """Rejected rows by reason per micro-batch, with an alert above ``threshold`` rejected share."""
     store = TableStore(spark, work_dir)
-    routed = _routed(spark, root, source_dir)
-    _run(spark, lambda: s.start_quarantine_alerts(routed, store, "quarantine_alerts",
-                                   f"{work_dir}/_checkpoints/quarantine_alerts", threshold))
+    with _routed(spark, root, source_dir) as routed:
+        _run(spark, lambda: s.start_quarantine_alerts(routed, store, "quarantine_alerts",
+                                       f"{work_dir}/_checkpoints/quarantine_alerts", threshold))
     return store.read_all("quarantine_alerts")

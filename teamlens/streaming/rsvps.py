@@ -13,6 +13,7 @@ from teamlens.operators import metrics
 from teamlens.operators.answers import latest_rsvp_answers
 from teamlens.operators.staging import VALID_STATUSES, stage_events
 from teamlens.schemas import RAW_SCHEMAS
+from teamlens.sources.keyed import KeyedTable
 from teamlens.sources.store import TableStore
 
 STAGED_RSVP_COLUMNS = ["event_rsvp_id", "event_id", "membership_id", "rsvp_status", "responded_at"]
@@ -86,9 +87,9 @@ def start_staging(routed: DataFrame, out_dir: str, checkpoint: str) -> Streaming
     )
 
 
-def _upsert_sink(store: TableStore, table: str, keys: list[str], columns: list[str]):
+def _upsert_sink(table: KeyedTable, columns: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(table, batch.select(*columns), keys, f"{batch_id:012d}")
+        table.upsert(batch.select(*columns), f"{batch_id:012d}")
 
     return write
 
@@ -108,7 +109,7 @@ def summary_updates(staged: DataFrame) -> DataFrame:
     return metrics.rsvp_summary(staged)
 
 
-def start_summary(staged: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
+def start_summary(staged: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Keep ``table`` equal to the RSVP summary of everything streamed so far.
 
     Counts live in the stream's state store; each batch upserts the changed
@@ -116,7 +117,7 @@ def start_summary(staged: DataFrame, store: TableStore, table: str, checkpoint:
     """
     return _start_maintained(
         summary_updates(staged),
-        _upsert_sink(store, table, ["event_id", "rsvp_date"], metrics.SUMMARY_COLUMNS),
+        _upsert_sink(table, metrics.SUMMARY_COLUMNS),
         checkpoint,
     )
 
@@ -129,36 +130,42 @@ def latest_answer_updates(staged: DataFrame) -> DataFrame:
 LATEST_COLUMNS = ["event_id", "membership_id", "event_rsvp_id", "rsvp_status", "responded_at"]
 
 
-def start_latest_answers(staged: DataFrame, store: TableStore, table: str, checkpoint: str) -> StreamingQuery:
+def start_latest_answers(staged: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Upsert each changed (event, membership) answer into ``table``."""
     return _start_maintained(
         latest_answer_updates(staged),
-        _upsert_sink(store, table, ["event_id", "membership_id"], LATEST_COLUMNS),
+        _upsert_sink(table, LATEST_COLUMNS),
         checkpoint,
     )
 
 
-def active_team_updates(raw_events: DataFrame) -> DataFrame:
-    """Per UTC day, the set of teams that started or created an event, grown as events arrive.
+def new_active_teams(raw_events: DataFrame) -> DataFrame:
+    """Each UTC day and team that started or created an event then, once, when first seen.
 
-    The set per day is bounded by the number of teams; repeated events leave
-    it unchanged.
+    The state is one row for each day and team, and none of them grows.
     """
-    return (
-        metrics.event_activity_days(stage_events(raw_events))
-        .groupBy("event_date")
-        .agg(F.collect_set("team_id").alias("_teams"))
-        .select("event_date", F.size("_teams").cast("long").alias("distinct_active_teams"))
-    )
+    return metrics.event_activity_days(stage_events(raw_events)).select("event_date", "team_id").dropDuplicates(["event_date", "team_id"])
 
 
-def start_daily_active_teams(
-    raw_events: DataFrame, store: TableStore, table: str, checkpoint: str
-) -> StreamingQuery:
-    return _start_maintained(
-        active_team_updates(raw_events),
-        _upsert_sink(store, table, ["event_date"], ["event_date", "distinct_active_teams"]),
-        checkpoint,
+def start_daily_active_teams(raw_events: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Add the teams first seen in each batch to their days' counts, once per batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:012d}"
+        table.finish()
+        if table.has_batch(name):
+            return
+        added = batch.groupBy("event_date").agg(F.count(F.lit(1)).alias("distinct_active_teams"))
+        if table.exists():
+            both = table.matching(added).unionByName(added)
+            added = both.groupBy("event_date").agg(F.sum("distinct_active_teams").alias("distinct_active_teams"))
+        table.upsert(added, name)
+
+    return (
+        new_active_teams(raw_events)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
@@ -191,20 +198,17 @@ def weekly_from_member_weeks(member_weeks: DataFrame, as_of: dt.date) -> DataFra
 
 
 def start_new_vs_returning(
-    staged: DataFrame, store: TableStore, table: str, checkpoint: str, as_of: dt.date
+    staged: DataFrame, table: KeyedTable, members: KeyedTable, checkpoint: str, as_of: dt.date
 ) -> StreamingQuery:
-    """Keep per-membership week sets, and after each batch replace the weekly table from them.
+    """Keep per-membership week sets in ``members``, and after each batch replace the weeks of ``table`` that differ.
 
     A late first answer lowers the membership's first week, which moves it
     from returning to new in that earlier week.
     """
-    member_table = f"{table}__member_weeks"
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        store.upsert(member_table, batch.select(*MEMBER_WEEK_COLUMNS), ["membership_id"], version)
-        if not store.has_version(table, version):
-            store.write(table, weekly_from_member_weeks(store.read(member_table), as_of), version=version)
+        members.upsert(batch.select(*MEMBER_WEEK_COLUMNS), f"{batch_id:012d}")
+        weekly = weekly_from_member_weeks(members.read(), as_of)
+        table.upsert(weekly.exceptAll(table.read()) if table.exists() else weekly)
 
     return _start_maintained(member_week_updates(staged), write, checkpoint)
 
