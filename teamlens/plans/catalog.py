@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teamlens.plans import metric_jobs, quality_jobs, refresh, report_jobs, staging_jobs
+from teamlens.plans import metric_jobs, quality_jobs, refresh, report_jobs, staging_jobs, upkeep
 
 JOBS = {
     "stage_teams": staging_jobs.stage_teams,
@@ -31,6 +31,7 @@ JOBS = {
     "load_raw_tables": refresh.load_raw_tables,
     "refresh_all": refresh.refresh_all,
     "refresh_from_csv": refresh.refresh_from_csv,
+    "repair_raw_tables": upkeep.repair_raw_tables,
     "refresh_selected": refresh.refresh_selected,
     "publish_marts_views": refresh.publish_marts_views,
     "export_marts_jdbc": refresh.export_marts_jdbc,
@@ -75,6 +76,7 @@ JOBS = {
     "rsvp_acceptance_model": report_jobs.rsvp_acceptance_model,
     "weekly_rsvp_forecast": report_jobs.weekly_rsvp_forecast,
     "event_no_show_risk": report_jobs.event_no_show_risk,
+    "team_dormancy_risk": report_jobs.team_dormancy_risk,
     "activity_variants": report_jobs.activity_variants,
     "invitation_answer_speed": report_jobs.invitation_answer_speed,
     "member_reliability": report_jobs.member_reliability,

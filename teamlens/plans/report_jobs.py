@@ -11,6 +11,7 @@ from teamlens.operators import (
     activity,
     anomalies,
     answers,
+    dormancy,
     graph,
     invitations,
     leadtime,
@@ -283,6 +284,12 @@ def weekly_rsvp_forecast(spark: SparkSession, root: str, as_of=None) -> DataFram
     )
 
 
+def team_dormancy_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Active teams and the chance that each hosts nothing in the 90 days after ``as_of``."""
+    inp = Inputs(spark, root)
+    return dormancy.team_dormancy_risk(inp.stg_teams, inp.stg_events, resolve_as_of(spark, as_of))
+
+
 def event_no_show_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Expected withdrawals of accepted invitees for events of the four weeks after ``as_of``."""
     inp = Inputs(spark, root)
