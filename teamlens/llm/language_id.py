@@ -1,30 +1,31 @@
 """Language identification by known words, backing off to character n-grams.
 
-The model holds, per language, the log frequency of its common words and of
-the character n-grams of all its words.  A text's known words score by their
+The model holds, per language, the log frequency of its words and of the
+character n-grams of all its words.  A text's known words score by their
 own frequency; an unseen word scores by the longest character n-grams the
 model knows, so names and rare forms still count.
 
-The model is a classifier fitted to a bounded sample of labelled documents and
-has a bounded size: ``documents`` per language are drawn by a hash of their
-id, and the ``entries`` most frequent words and n-grams of each language kept.
+The model is a classifier fitted to a bounded sample of labelled documents:
+``documents`` per language, drawn by a hash of their id.  It keeps every word and
+n-gram of the sample, with a score only for the languages where it occurs.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
-UNSEEN_WORDS = 100_000
+# Scores of unseen words that are kept, over all languages.
+UNSEEN_SCORES = 400_000
 WORDS_AT_ONCE = 20_000
 # Sharpens the average word's posterior into a score for the whole text.
 WORDS_THAT_COUNT = 8
@@ -37,20 +38,20 @@ def grams(word: str, length: int) -> list[str]:
     return [marked[i : i + length] for i in range(len(marked) - length + 1)]
 
 
-def train(labelled: DataFrame, documents: int = 2_000, entries: int = 50_000) -> dict:
+def train(labelled: DataFrame, documents: int = 2_000) -> dict:
     """Log frequencies by language, from ``text`` and non-null ``lang``.
 
-    Returns ``languages``, and for ``words`` and ``grams`` each entry's row in a
-    table of scores with a column per language.
+    Returns ``languages``, and for ``words`` and ``grams`` the counts of their
+    entries by language, sorted by entry.
     Every language has one vote whatever its share of the sample.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = known.groupBy("lang").count()
-    drawn = (
-        known.join(F.broadcast(sizes), "lang")
-        .where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) < F.lit(1_000_000.0 * documents) / F.col("count"))
-        .select("lang", "text")
-    )
+    sizes = dict(known.groupBy("lang").count().collect())  # a row for each language
+    languages = sorted(sizes)
+    if not languages:
+        return {"languages": []}
+    share = F.create_map(*[F.lit(part) for lang in languages for part in (lang, 1_000_000.0 * documents / sizes[lang])])
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) < share[F.col("lang")]).select("lang", "text")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = defaultdict(Counter)
@@ -69,45 +70,56 @@ def train(labelled: DataFrame, documents: int = 2_000, entries: int = 50_000) ->
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "kind", "entry", "count"])
 
     counts = drawn.mapInArrow(tally, "lang string, kind string, entry string, count long").groupBy("lang", "kind", "entry").agg(F.sum("count").alias("count"))
-    by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "entry")
-    common = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= entries).drop("place").collect()
-    languages = sorted({row["lang"] for row in common})
-    model = {"languages": languages}
-    for kind in ("words", "grams"):
-        rows = [row for row in common if row["kind"] == kind]
-        totals = Counter()
-        for row in rows:
-            totals[row["lang"]] += row["count"]
-        places = {entry: i for i, entry in enumerate(dict.fromkeys(row["entry"] for row in rows))}
-        scores = np.tile([math.log(0.1 / (totals[lang] + 1)) for lang in languages], (len(places), 1)).reshape(len(places), len(languages))
-        for row in rows:
-            scores[places[row["entry"]], languages.index(row["lang"])] = math.log(row["count"] / totals[row["lang"]])
-        model[kind], model[f"{kind}_scores"] = places, scores
-    return model
+    found = counts.toArrow().sort_by([("entry", "ascending"), ("lang", "ascending")])
+    return {"languages": languages} | {kind: found.filter(pc.equal(found["kind"], kind)).select(["entry", "lang", "count"]) for kind in ("words", "grams")}
+
+
+class Scores:
+    """Log frequencies of words or n-grams: one for each language where the entry occurs, and a floor for the others."""
+
+    def __init__(self, table: pa.Table, languages: list[str]):
+        langs = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
+        counts = table["count"].to_numpy().astype(float)
+        totals = np.bincount(langs, counts, len(languages))
+        self.floor = np.log(0.1 / (totals + 1))
+        self.langs, self.gains = langs, np.log(counts / totals[langs]) - self.floor[langs]
+        entries = table["entry"].to_pylist()
+        starts = [i for i, entry in enumerate(entries) if not i or entry != entries[i - 1]]
+        self.places = {entries[start]: i for i, start in enumerate(starts)}
+        self.starts = np.array([*starts, len(entries)])
+
+    def total(self, places: np.ndarray) -> np.ndarray:
+        """Sum of the log frequencies of the entries at ``places``, by language."""
+        sizes = self.starts[places + 1] - self.starts[places]
+        ends = np.cumsum(sizes)
+        rows = np.arange(sizes.sum()) + np.repeat(self.starts[places] - ends + sizes, sizes)
+        return len(places) * self.floor + np.bincount(self.langs[rows], self.gains[rows], len(self.floor))
 
 
 class Identifier:
     """Scores texts with a trained model.
 
-    Known words have a row each in one table; unseen words get further rows as
-    they come, which are given up when the table is full.
+    The scores of unseen words are kept as they come, and given up when there
+    are too many.
     """
 
     def __init__(self, model: dict):
-        self.languages, self.known = model["languages"], model["words"]
-        self.grams, self.gram_scores = model["grams"], model["grams_scores"]
-        self.scores = np.concatenate([model["words_scores"], np.zeros((UNSEEN_WORDS, len(self.languages)))])
+        self.languages = model["languages"]
+        if self.languages:
+            self.words, self.grams = (Scores(model[kind], self.languages) for kind in ("words", "grams"))
+            self.kept = np.zeros((max(2 * WORDS_AT_ONCE, UNSEEN_SCORES // len(self.languages)), len(self.languages)))
         self.unseen: dict[str, int] = {}
 
     def place(self, word: str) -> int:
-        """Row of a word's log frequencies, from its longest known n-grams if the word is unseen."""
-        if (place := self.known.get(word)) is None and (place := self.unseen.get(word)) is None:
-            place = self.unseen[word] = len(self.known) + len(self.unseen)
-            self.scores[place] = 0
+        """Place of a known word, or less than zero for an unseen one, scored by its longest known n-grams."""
+        if (place := self.words.places.get(word)) is None and (place := self.unseen.get(word)) is None:
+            slot = len(self.unseen)
+            place = self.unseen[word] = -1 - slot
+            self.kept[slot] = 0
             for length in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-                found = [self.grams[gram] for gram in grams(word, length) if gram in self.grams]
+                found = [self.grams.places[gram] for gram in grams(word, length) if gram in self.grams.places]
                 if found:
-                    self.scores[place] = self.gram_scores[found].mean(axis=0)
+                    self.kept[slot] = self.grams.total(np.array(found)) / len(found)
                     break
         return place
 
@@ -118,9 +130,10 @@ class Identifier:
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for low in range(0, len(words), WORDS_AT_ONCE):
-            if len(self.unseen) + WORDS_AT_ONCE > UNSEEN_WORDS:
+            if len(self.unseen) + WORDS_AT_ONCE > len(self.kept):
                 self.unseen.clear()
-            total += self.scores[[self.place(word) for word in words[low : low + WORDS_AT_ONCE]]].sum(axis=0)
+            places = np.array([self.place(word) for word in words[low : low + WORDS_AT_ONCE]])
+            total += self.words.total(places[places >= 0]) + self.kept[-1 - places[places < 0]].sum(axis=0)
         mean = total * (min(len(words), WORDS_THAT_COUNT) / len(words))
         share = np.exp(mean - mean.max())
         best = int(share.argmax())

@@ -4,7 +4,9 @@ Documents are dealt at random into groups, and each group is packed on its
 own, so no step sees the whole collection.  A document fills whole sequences
 first; what is left of it goes to the first open sequence with room, longest
 remainders first.  A tournament tree over the sequences' free room finds that
-sequence in logarithmic time.
+sequence in logarithmic time.  The emptiest sequences then fill up the others, so
+each group leaves a single one that needs more than a little padding; that one is
+cut at powers of two.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from teamlens.llm.words import word_encoder
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _KINDS = [pa.int64()] * 6 + [pa.binary()]
 ROWS = 2_000
+DOCUMENTS_IN_GROUP = 5_000
 
 
 def first_fit_decreasing(lengths: list[int], size: int) -> list[list[int]]:
@@ -51,6 +54,32 @@ def sequence_lengths(filled: int, size: int, spare: int) -> list[int]:
     return [1 << bit for bit in range(filled.bit_length() - 1, -1, -1) if filled >> bit & 1]
 
 
+def fill_up(bins: list[list[tuple[int, int, int]]], size: int, spare: int) -> list[list[tuple[int, int, int]]]:
+    """Pour the emptiest bins into the room that others have left, cutting items where needed.
+
+    An entry is an item with the part of it that the bin holds.  Afterwards all
+    bins but one have room for ``spare`` ids at most.
+    """
+    def filled(entries: list[tuple[int, int, int]]) -> int:
+        return sum(end - start for _, start, end in entries)
+
+    bins = sorted(bins, key=filled, reverse=True)
+    taken = 0
+    while taken < len(bins) - 1:
+        room = size - filled(bins[taken])
+        if room <= spare:
+            taken += 1
+            continue
+        item, start, end = bins[-1].pop()
+        cut = min(end, start + room)
+        bins[taken].append((item, start, cut))
+        if cut < end:
+            bins[-1].append((item, cut, end))
+        if not bins[-1]:
+            bins.pop()
+    return bins
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, spare: int = 8, groups: int | None = None) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``size`` ids.
 
@@ -59,7 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
     exactly one piece.  Returns ``doc_id``, ``start`` (the document's ids
     before the piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset``
     (in the sequence) and ``ids`` (little-endian unsigned 32-bit).  ``groups``
-    defaults to the session's shuffle partitions.
+    defaults to one for every 5,000 documents, whose last ids a task holds.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,15 +109,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
                 if whole < len(ids):
                     rests.append((key, whole, len(ids), ids[whole:].tobytes()))
         rests.sort(key=lambda rest: -len(rest[3]))
-        for items in first_fit_decreasing([len(rest[3]) // 4 for rest in rests], size):
-            cuts = sequence_lengths(sum(len(rests[i][3]) // 4 for i in items), size, spare)
-            offset = 0
-            for item in items:
-                key, start, total, ids = rests[item]
-                while ids:
-                    piece = ids[: 4 * (cuts[0] - offset)]
-                    rows.append((key, start, len(piece) // 4, total, sequence, offset, piece))
-                    ids, start, offset = ids[len(piece) :], start + len(piece) // 4, offset + len(piece) // 4
+        lengths = [len(rest[3]) // 4 for rest in rests]
+        bins = [[(item, 0, lengths[item]) for item in items] for items in first_fit_decreasing(lengths, size)]
+        for entries in fill_up(bins, size, spare):
+            cuts, offset = sequence_lengths(sum(end - start for _, start, end in entries), size, spare), 0
+            for item, start, end in entries:
+                key, whole, total, ids = rests[item]
+                while start < end:
+                    length = min(end - start, cuts[0] - offset)
+                    rows.append((key, whole + start, length, total, sequence, offset, ids[4 * start : 4 * (start + length)]))
+                    start, offset = start + length, offset + length
                     if offset == cuts[0]:
                         cuts, offset, sequence = cuts[1:], 0, sequence + 1
             if len(rows) >= ROWS:
@@ -97,7 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
         if rows:
             yield _batch(rows)
 
-    groups = groups or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = groups or -(-docs.count() // DOCUMENTS_IN_GROUP) or 1
     dealt = docs.select(F.col("doc_id").cast("long"), "text").repartition(groups).sortWithinPartitions("doc_id")
     return dealt.mapInArrow(pack, PIECES)
 

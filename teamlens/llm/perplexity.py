@@ -9,9 +9,9 @@ The finished model is written as shards, each a bounded run of sorted keys.
 Scoring reads the documents once and looks their n-grams up shard by shard, so
 a task holds one shard at a time however large the model grows.
 
-A document is rejected if its perplexity exceeds the given quantile of held-out
-trusted documents in its language.  The perplexity of a few words varies widely,
-so short texts have a limit of their own and do not loosen that of the others.
+A document is rejected if it is more surprising than the given quantile of held-out
+trusted documents in its language.  The perplexity of a text scatters less the longer
+it is, so its distance from the language's mean is weighed by the root of its length.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ from teamlens.llm.token_files import _store
 ORDER = 5
 CHUNK = 1 << 20
 SHARD_ROWS = 4_000_000
-# Characters below which a text is judged among short ones.
-SHORT = 200
 SIDE = 0x9E3779B97F4A7C15
 # Words of 64 bits in the filter of trusted ids: the most rows that it broadcasts.
 FILTER_WORDS = 1 << 18
@@ -196,7 +194,7 @@ def log_probabilities(points: np.ndarray, order: int, look_up) -> np.ndarray:
 
 
 def add_perplexity(docs: DataFrame, folder: str, columns: list[str], order: int = ORDER) -> DataFrame:
-    """The given columns as ``row``, with each whole text's ``perplexity`` per character and whether it is ``short``.
+    """The given columns as ``row``, with each whole text's ``perplexity`` per character and its ``length``.
 
     A missing or empty text has no perplexity.
     """
@@ -205,18 +203,18 @@ def add_perplexity(docs: DataFrame, folder: str, columns: list[str], order: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made: list[float | None] = []
-            short: list[bool] = []
+            lengths: list[int] = []
             for part in _parts(batch.column(1)):
                 points, starts = codes(part, order)
                 logs = np.concatenate([np.zeros(order - 1), log_probabilities(points, order, lambda wanted: _look_up(folder, names, wanted))])
                 sums = np.concatenate([[0], np.cumsum(logs)])
                 for text, start, end in zip(part, starts[:-1] + order - 1, starts[1:]):
                     made.append(float(np.exp((sums[start] - sums[end]) / (end - start))) if text else None)
-                    short.append(bool(end - start < SHORT))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.float64()), pa.array(short, pa.bool_())], ["row", "perplexity", "short"])
+                    lengths.append(int(end - start))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.float64()), pa.array(lengths, pa.int64())], ["row", "perplexity", "length"])
 
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in columns]).alias("row"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, perplexity double, short boolean")
+    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, perplexity double, length long")
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -240,23 +238,29 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, columns: list[str], quant
     """The given columns as ``row``, with ``perplexity``, ``limit`` and ``kept``.
 
     ``trusted`` has the ``doc_id`` of documents known to be good.  Four fifths of
-    them train the model; the rest set the limits of each ``lang``, one for short
-    texts and one for the others, or the common one of that length where a language
-    has fewer than ``least`` of them or is missing.  A length without any held-out
-    document takes the other's common limit; without any at all there is no limit.
-    A text without perplexity is not kept.
+    them train the model; the rest set the limits of each ``lang``, or the common
+    ones where a language has fewer than ``least`` of them or is missing.  The limit
+    comes nearer to the language's mean as texts grow longer.  Without any held-out
+    document there is no limit.  A text without perplexity is not kept.
     """
     known = trusted.select(F.col("doc_id").cast("long").alias("known")).where("known IS NOT NULL").distinct()
     held_out = F.pmod(F.xxhash64("known"), F.lit(5)) == 0
     folder = train(with_ids(docs, known.where(~held_out)))
     needed = [*dict.fromkeys([*columns, "doc_id", "lang"])]
     scored = stored(add_perplexity(docs, folder, needed), "perplexity")
-    good = scored.select("row.doc_id", "row.lang", "perplexity", "short").where("perplexity IS NOT NULL").join(known.where(held_out), F.col("doc_id") == F.col("known"), "left_semi")
-    cut = F.percentile_approx("perplexity", quantile, 10_000)
-    common = dict(good.groupBy("short").agg(cut).collect())  # a row per length
-    short, longer = (common.get(length, common.get(not length, float("inf"))) for length in (True, False))
-    own = good.groupBy(F.col("lang").alias("language"), F.col("short").alias("brief")).agg(cut.alias("own"), F.count("perplexity").alias("held"))
-    limits = stored(own.where(F.col("held") >= least), "limits")
-    limit = F.coalesce("own", F.when(F.col("short"), short).otherwise(longer))
-    judged = scored.join(limits, (F.col("row.lang") == F.col("language")) & (F.col("short") == F.col("brief")), "left").withColumn("limit", limit)
+    good = scored.select("row.doc_id", F.col("row.lang").alias("language"), F.log("perplexity").alias("log"), F.col("length").cast("double").alias("length"))
+    good = stored(good.where("log IS NOT NULL").join(known.where(held_out), F.col("doc_id") == F.col("known"), "left_semi"), "held-out")
+
+    def weighed(column: str) -> Column:
+        return (F.col(column) - F.col("mean")) * F.sqrt("length")
+
+    mean = (F.sum(F.col("log") * F.col("length")) / F.sum("length")).alias("mean")
+    cut = F.percentile_approx(weighed("log"), quantile, 10_000).alias("cut")
+    everywhere = good.agg(mean).first()["mean"]
+    common_cut = good.withColumn("mean", F.lit(everywhere).cast("double")).agg(cut).first()["cut"]
+    means = good.groupBy("language").agg(mean, F.count(F.lit(1)).alias("held")).where(F.col("held") >= least)
+    limits = stored(good.join(means, "language").groupBy("language", "mean").agg(cut), "limits")
+    middle, most = F.coalesce("mean", F.lit(everywhere).cast("double")), F.coalesce("cut", F.lit(common_cut).cast("double"))
+    limit = F.coalesce(F.exp(middle + most / F.sqrt(F.greatest("length", F.lit(1)))), F.lit(float("inf")))
+    judged = scored.join(limits, F.col("row.lang") == F.col("language"), "left").withColumn("limit", limit)
     return judged.select(F.struct(*[F.col(f"row.`{name}`") for name in columns]).alias("row"), "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept"))

@@ -37,7 +37,7 @@ class _Ids(dict):
         self.encoder, self.lead = encoder, lead
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word[-1:] in (".", ",") and self.encoder.is_letters(word[:-1]):
             ids = self[word[:-1]] + self.encoder.plain[word[-1]]
         else:
             ids = self.encoder.pack(self.lead + word)
@@ -63,6 +63,10 @@ class WordEncoder:
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def is_letters(self, word: str) -> bool:
+        """Whether the tokenizer sees letters alone; some, like a capital dotted I, turn into a letter and a mark."""
+        return word.isalpha() and (word.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(word).isalpha())
+
     def pack(self, text: str) -> bytes:
         word = text[1:] if text[:1] == " " else text
         if word.isascii() and word.isalpha():

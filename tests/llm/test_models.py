@@ -16,6 +16,19 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert held.score.between(0, 1).all()
 
 
+def test_every_word_of_the_sample_is_known(docs):
+    texts = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    model = language_id.train(texts, documents=1_000_000)
+    words = {(row.lang, word) for row in texts.collect() for word in language_id._WORD.findall(row.text.lower())}
+    assert set(zip(model["words"]["lang"].to_pylist(), model["words"]["entry"].to_pylist())) == words
+    scores = language_id.Scores(model["words"], model["languages"])
+    counts = {(r["lang"], r["entry"]): r["count"] for r in model["words"].to_pylist()}
+    totals = [sum(n for (lang, _), n in counts.items() if lang == name) for name in model["languages"]]
+    some = [word for _, word in sorted(words)[::97]] * 2
+    plain = [sum(math.log(counts[lang, word] / total) if (lang, word) in counts else math.log(0.1 / (total + 1)) for word in some) for lang, total in zip(model["languages"], totals)]
+    assert np.allclose(scores.total(np.array([scores.places[word] for word in some])), plain)
+
+
 def test_language_of_odd_rows(docs):
     found = language_id.identify(docs.withColumn("score", F.lit("clash")), language_id.train(docs, documents=100)).collect()
     assert len(found) == docs.count()

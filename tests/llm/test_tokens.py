@@ -13,7 +13,7 @@ from teamlens.llm.packing import first_fit_decreasing, pack_documents, sequence_
 from teamlens.llm.storage import new_folder
 from teamlens.llm.token_counts import CountedText, apply_edits, count_tokens
 from teamlens.llm.token_files import FileIndex, TokenFiles, read_token_files, write_token_files
-from teamlens.llm.words import tokenizer_file
+from teamlens.llm.words import tokenizer_file, word_encoder
 
 
 def plain_ids(spec, texts, end_id):
@@ -70,6 +70,20 @@ def test_packing_places_every_id_once(docs, byte_bpe):
     assert filled < 1.005 * pieces.length.sum()
 
 
+def test_few_sequences_are_short(spark, data_dir, byte_bpe):
+    lengths = pack_documents(spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet"), byte_bpe, end_id=0).groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    short, padded, ids, count = lengths.agg(F.count_if(F.col("n") <= 64), F.sum(F.when(F.col("n").isin([1 << i for i in range(11)]), 0).otherwise(1024 - F.col("n"))), F.sum("n"), F.count("n")).first()
+    assert short < 0.01 * count and padded < 0.01 * ids
+
+
+def test_word_ids_of_odd_letters(word_bpe):
+    """Letters that the tokenizer turns into a letter and a mark, or that join with the next."""
+    picked = random.Random(11)
+    letters = ["İ", "i", "ß", "ſ", "é", "e\u0301", "\u0307", "ŉ", "Ǆ", "ﬁ", "Σ", "ς", "日", "한", "ᄒ", "ᅡ", "A", "b", ".", ",", ". ", " ", "'s", "½", "7", "\u0345", "ͅΑ"]
+    texts = ["BELEDİ.", "İ,", "AİB. C"] + ["".join(picked.choices(letters, k=picked.randint(1, 9))) for _ in range(30_000)]
+    assert [tuple(ids) for ids in plain_ids(word_bpe, texts, 2)] == [(*np.frombuffer(word_encoder(word_bpe)(text), "<u2").tolist(), 2) for text in texts]
+
+
 def test_packing_an_empty_table(docs, byte_bpe):
     assert pack_documents(docs.limit(0), byte_bpe, end_id=0).count() == 0
 
