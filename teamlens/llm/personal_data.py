@@ -119,7 +119,7 @@ def spans_of(text: Column, kind: Kind) -> Column:
 
     between = F.split(text, kind.pattern, -1)
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pieces = bind(between, lambda between: F.arrays_zip(between.alias("before"), found.alias("found"), F.slice(between, 2, 2**31 - 1).alias("after")))
+    pieces = bind(between, lambda between: F.arrays_zip(between.alias("before"), found.alias("found"), F.slice(between, F.lit(2), F.size(between)).alias("after")))
     return F.when(text.contains(kind.sign) & text.rlike(kind.pattern), bind(pieces, in_lots)).otherwise(none)
 
 

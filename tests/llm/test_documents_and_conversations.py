@@ -210,7 +210,7 @@ def test_patterns_are_linear_on_very_long_texts(spark):
 
 def test_doubtful_spans_need_a_checksum_or_context(spark):
     # Made-up numbers; the account numbers are the usual published examples.
-    texts = ["pay GB82 WEST 1234 5698 7654 32 now", "pay GB83 WEST 1234 5698 7654 32 now", "DE89370400440532013000", "call me: (0162) 555 6820", "lot (0162) 555 6820", "SSN 219-09-9999", "part 219-09-9999", "phone +1 (162) 555-6820"]
+    texts = ["pay GB82 WEST 1234 5698 7654 32 now", "pay GB83 WEST 1234 5698 7654 32 now", "DE89370400440532013000", "call me: (0162) 555 6820", "lot (0162) 555 6820", "SSN 219-09-9999", "part 219-09-9999", "phone +1 (162) 555-6820", "219-09-9999 is my SSN"]
     found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
     got = [row[0] for row in found.select(personal_data.listed(F.col("doubtful"))).collect()]
-    assert got == ["iban:4:31", "", "iban:0:22", "local_phone:9:24", "", "us_social_security:4:15", "", ""]
+    assert got == ["iban:4:31", "", "iban:0:22", "local_phone:9:24", "", "us_social_security:4:15", "", "", "us_social_security:0:11"]
