@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamlens.functions.numeric import exact_percentage
-from teamlens.functions.time import day_series, utc_date
+from teamlens.functions.time import utc_date
 from teamlens.operators.metrics import TRAILING_DAYS, in_trailing_window
 
 
@@ -66,10 +66,9 @@ def invite_acceptance_rate_30_days(
 def trailing_attendance_rate_daily(stg_rsvps: DataFrame) -> DataFrame:
     """The 31-day attendance rate for every day from the first to the last response day.
 
-    Answers are counted per day; the daily counts (one row per day, bounded
-    by the time span) fold into one row holding a day-to-counts map, from
-    which the complete calendar is exploded, and a 31-day range window sums
-    them.  The staged RSVPs are read once.
+    Answers are counted per day, and each day's counts are added to the 31
+    report days that include it.  Days without answers in reach have no row, so
+    a single wrong date adds 31 rows and no calendar up to it.
     """
     daily = (
         stg_rsvps.where(F.col("responded_at").isNotNull())
@@ -79,29 +78,20 @@ def trailing_attendance_rate_daily(stg_rsvps: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    folded = daily.agg(
-        F.min("day").alias("lo"),
-        F.max("day").alias("hi"),
-        F.map_from_entries(F.collect_list(F.struct("day", F.struct("accepted", "rows")))).alias("by_day"),
+    reached = daily.select(
+        F.explode(F.sequence(F.unix_date("day"), F.unix_date("day") + (TRAILING_DAYS - 1))).alias("day_number"),
+        F.unix_date("day").alias("answered"),
+        "accepted",
+        "rows",
     )
-    calendar = folded.select(F.explode(day_series(F.col("lo"), F.col("hi"))).alias("day"), "by_day")
-    counts = F.col("by_day")[F.col("day")]
-    filled = calendar.select(
-        "day",
-        F.coalesce(counts["accepted"], F.lit(0)).alias("accepted"),
-        F.coalesce(counts["rows"], F.lit(0)).alias("rows"),
-        F.unix_date("day").alias("day_number"),
-    )
-    window = Window.orderBy("day_number").rangeBetween(-(TRAILING_DAYS - 1), 0)
+    # One row per report day; the last answer's day ends the series.
     return (
-        filled.select(
-            F.col("day").alias("as_of_date"),
-            F.sum("rows").over(window).alias("rsvps"),
-            F.sum("accepted").over(window).alias("accepted"),
-        )
-        .where(F.col("rsvps") > 0)
+        reached.groupBy("day_number")
+        .agg(F.sum("rows").alias("rsvps"), F.sum("accepted").alias("accepted"), F.max("answered").alias("answered"))
+        .withColumn("last_day", F.max("answered").over(Window.partitionBy()))
+        .where(F.col("day_number") <= F.col("last_day"))
         .select(
-            "as_of_date",
+            F.date_from_unix_date("day_number").alias("as_of_date"),
             F.col("rsvps").cast("long").alias("rsvps"),
             exact_percentage(F.col("accepted"), F.col("rsvps")).alias("attendance_rate_pct"),
         )
