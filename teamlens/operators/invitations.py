@@ -74,30 +74,46 @@ def member_reliability(known_rsvps: DataFrame) -> DataFrame:
     )
 
 
+# Widths in days of the spans by which events are matched.  An event uses the
+# narrowest that is no shorter than itself, and so lies in two of them at most.
+SPAN_DAYS = (1, 100, 10_000, 1_000_000)
+
+
+def _span(width: F.Column, seconds: F.Column) -> F.Column:
+    return F.floor(seconds / (width.cast("long") * SECONDS_PER_DAY))
+
+
 def double_booked_people(latest: DataFrame, stg_events: DataFrame, person_memberships: DataFrame) -> DataFrame:
     """Pairs of overlapping events that one person attends, across all the person's teams.
 
-    Attended events are matched by person and day, so only events of one day
-    meet, and each pair counts on the day its later event starts.
+    Two events overlap if one of them is running when the other starts.  Each
+    start is looked up in spans of every width, each event in the one or two
+    spans that hold it, so an event with a far-off end makes no more rows than
+    an evening's.
     """
     people = person_memberships.where("membership_id IS NOT NULL").select("person_id", "membership_id").distinct()
     accepted = latest.where("rsvp_status = 1").join(people, "membership_id").select("person_id", "event_id").distinct()
     times = stg_events.where("event_end > event_start").select("event_id", "event_start", "event_end").distinct()
-    first_day = F.floor(F.col("event_start") / SECONDS_PER_DAY)
-    last_day = F.floor((F.col("event_end") - 1) / SECONDS_PER_DAY)
-    attended = accepted.join(times, "event_id").withColumn("day", F.explode(F.sequence(first_day, last_day)))
-    start = F.greatest("a.event_start", "b.event_start")
-    end = F.least("a.event_end", "b.event_end")
-    return (
-        attended.alias("a")
-        .join(
-            attended.alias("b"),
-            (F.col("a.person_id") == F.col("b.person_id"))
-            & (F.col("a.day") == F.col("b.day"))
-            & (F.col("a.event_id") < F.col("b.event_id"))
-            & (start < end)
-            & (F.col("a.day") == F.floor(start / SECONDS_PER_DAY)),
-        )
-        .groupBy("a.person_id", F.col("a.event_id").alias("first_event_id"), F.col("b.event_id").alias("second_event_id"))
-        .agg(F.max(end - start).alias("overlap_seconds"))
+    attended = accepted.join(times, "event_id")
+    widths = [F.lit(days) for days in SPAN_DAYS]
+    length = F.col("event_end") - F.col("event_start")
+    width = F.coalesce(*[F.when(length <= days * SECONDS_PER_DAY, days) for days in SPAN_DAYS], widths[-1])
+    running = attended.withColumn("width", width).withColumn(
+        "span", F.explode(F.sequence(_span(F.col("width"), F.col("event_start")), _span(F.col("width"), F.col("event_end") - 1)))
+    )
+    spans = [F.struct(days.alias("width"), _span(days, F.col("event_start")).alias("span")) for days in widths]
+    starting = attended.select("*", F.inline(F.array(*spans)))
+    both = running.alias("a").join(
+        starting.alias("b"),
+        (F.col("a.person_id") == F.col("b.person_id"))
+        & (F.col("a.width") == F.col("b.width"))
+        & (F.col("a.span") == F.col("b.span"))
+        & (F.col("a.event_id") != F.col("b.event_id"))
+        & (F.col("a.event_start") <= F.col("b.event_start"))
+        & (F.col("b.event_start") < F.col("a.event_end")),
     )
+    return both.groupBy(
+        "a.person_id",
+        F.least("a.event_id", "b.event_id").alias("first_event_id"),
+        F.greatest("a.event_id", "b.event_id").alias("second_event_id"),
+    ).agg(F.max(F.least("a.event_end", "b.event_end") - F.col("b.event_start")).alias("overlap_seconds"))

@@ -78,6 +78,13 @@ def rsvp_row_valid() -> F.Column:
     )
 
 
+def staged_rsvp_columns() -> list[F.Column]:
+    return [
+        *[F.col(name) for name in ("event_rsvp_id", "event_id", "membership_id", "rsvp_status")],
+        epoch_seconds(F.col("responded_at")).alias("responded_at"),
+    ]
+
+
 def stage_event_rsvps(
     rsvps: DataFrame, stg_events: DataFrame, stg_memberships: DataFrame
 ) -> DataFrame:
@@ -91,13 +98,7 @@ def stage_event_rsvps(
         rsvps.where(rsvp_row_valid())
         .join(stg_events.select("event_id"), "event_id")
         .join(stg_memberships.select("membership_id"), "membership_id")
-        .select(
-            "event_rsvp_id",
-            "event_id",
-            "membership_id",
-            "rsvp_status",
-            epoch_seconds(F.col("responded_at")).alias("responded_at"),
-        )
+        .select(*staged_rsvp_columns())
     )
 
 

@@ -28,13 +28,14 @@ class KeyedTable:
 
     The setting ``spark.teamlens.buckets`` gives the number of buckets of new
     tables: about the size of the table in units of what one update may rewrite.
+    Small tables may set their own number.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: list[str]):
+    def __init__(self, store: TableStore, name: str, keys: list[str], buckets: int | None = None):
         self.store, self.spark, self.name, self.keys = store, store.spark, name, keys
         self.changes, self.applied = f"{name}__changes", f"{name}__applied"
         existing = [folder for folder in store.folders(name) if folder.startswith("of-")]
-        self.buckets = int(existing[0][3:]) if existing else int(self.spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+        self.buckets = int(existing[0][3:]) if existing else buckets or int(self.spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
         self.path = f"{store.table_dir(name)}/of-{self.buckets}"
 
     def exists(self) -> bool:
@@ -85,6 +86,17 @@ class KeyedTable:
             new.unpersist()
         self.finish()
 
+    def add(self, counts: DataFrame, batch: str) -> None:
+        """Add the columns that are no keys to those of the stored rows; a ``batch`` stored before changes nothing."""
+        self.finish()
+        if self.has_batch(batch):
+            return
+        sums = [F.sum(column).alias(column) for column in counts.columns if column not in self.keys]
+        added = counts.groupBy(*self.keys).agg(*sums)
+        if self.exists():
+            added = self.matching(added).unionByName(added).groupBy(*self.keys).agg(*sums)
+        self.upsert(added, batch)
+
     def finish(self) -> None:
         """Overwrite the buckets of the last stored update, unless that was done."""
         version = self.store.current_version(self.changes)

@@ -13,13 +13,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from teamlens.config import apply_session_defaults
 from teamlens.plans.inputs import Inputs, resolve_as_of
 from teamlens.sources.keyed import KeyedTable
+from teamlens.schemas import ENTITY_TABLES
 from teamlens.sources.store import TableStore
+from teamlens.streaming import refresh
 from teamlens.streaming import rsvps as s
 
+# Keeps the state of joins without a time limit on the executors' disks.
+DISK_STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 @contextmanager
 def _routed(spark: SparkSession, root: str, source_dir: str) -> Iterator[DataFrame]:
@@ -40,6 +46,18 @@ def _routed(spark: SparkSession, root: str, source_dir: str) -> Iterator[DataFra
 
 
 @contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """The session with ``settings``, which streams started meanwhile keep."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _state_partitions(spark: SparkSession):
     """Start streams with one state partition per default task slot.
 
@@ -47,23 +65,21 @@ def _state_partitions(spark: SparkSession):
     start and keeps it across restarts; the cluster's default parallelism
     suits the state store better than a batch-oriented setting.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+    return _settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
 
 
-def _run(spark: SparkSession, start) -> None:
-    with _state_partitions(spark):
-        query = start()
+def _wait(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _run(spark: SparkSession, start) -> None:
+    with _state_partitions(spark):
+        query = start()
+    _wait(query)
+
+
 def stage_rsvp_stream(spark: SparkSession, root: str, source_dir: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stage streamed RSVPs; returns the stored staged rows and the stored quarantine."""
     out = f"{work_dir}/routed"
@@ -130,3 +146,21 @@ def quarantine_alerts(
         _run(spark, lambda: s.start_quarantine_alerts(routed, store, "quarantine_alerts",
                                        f"{work_dir}/_checkpoints/quarantine_alerts", threshold))
     return store.read_all("quarantine_alerts")
+
+
+def maintain_all_tables(
+    spark: SparkSession, root: str, sources: dict[str, str], work_dir: str, as_of: dt.date | str | None = None
+) -> refresh.StreamedTables:
+    """Take what has arrived of all four entity tables into the staged tables and metrics of ``work_dir``.
+
+    ``sources`` names the folder in which each entity table's files arrive;
+    ``root`` holds the country lookup.  Use one ``as_of`` for all runs of a work folder.
+    """
+    inp = Inputs(spark, root)
+    tables = refresh.StreamedTables(TableStore(spark, work_dir), resolve_as_of(spark, as_of))
+    streams = {name: s.read_stream(spark, sources[name], name) for name in ENTITY_TABLES}
+    with _state_partitions(spark), _settings(spark, DISK_STATE):
+        queries = refresh.start_refresh(streams, inp.country_codes, tables, f"{work_dir}/_checkpoints")
+    for query in queries:
+        _wait(query)
+    return tables

@@ -147,24 +147,16 @@ def new_active_teams(raw_events: DataFrame) -> DataFrame:
     return metrics.event_activity_days(stage_events(raw_events)).select("event_date", "team_id").dropDuplicates(["event_date", "team_id"])
 
 
-def start_daily_active_teams(raw_events: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+def start_daily_active_teams(raw_events: DataFrame, table: KeyedTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Add the teams first seen in each batch to their days' counts, once per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
-        table.finish()
-        if table.has_batch(name):
-            return
-        added = batch.groupBy("event_date").agg(F.count(F.lit(1)).alias("distinct_active_teams"))
-        if table.exists():
-            both = table.matching(added).unionByName(added)
-            added = both.groupBy("event_date").agg(F.sum("distinct_active_teams").alias("distinct_active_teams"))
-        table.upsert(added, name)
+        table.add(batch.select("event_date", F.lit(1).cast("long").alias("distinct_active_teams")), f"{batch_id:012d}")
 
     return (
         new_active_teams(raw_events)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
