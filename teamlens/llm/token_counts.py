@@ -4,6 +4,8 @@ A document's text is cut into segments whose encodings are independent, and a
 binary tree over them holds the tokens of every subtree.  An edit touches the
 segments it falls in, and a neighbour only where the cut between them no longer
 separates tokens; those are encoded again and the sums above them updated.
+What was encoded again is cut again, so segments stay short however often a text
+changes; only text without a space can't be cut.
 """
 
 from __future__ import annotations
@@ -30,13 +32,17 @@ class CountedText:
 
     @classmethod
     def count(cls, text: str, encode) -> CountedText:
+        made = cls([], [], encode)
         parts = list(segments(text, SEGMENT))
+        made._plant(parts, [made._tokens(part) for part in parts])
+        return made
+
+    def _plant(self, parts: list[str], tokens: list[int]) -> None:
+        """Build the tree over segments whose tokens are known."""
         leaves = 1 << (len(parts) - 1).bit_length()
-        made = cls(parts, [0] * (2 * leaves), encode)
-        made.tree[leaves : leaves + len(parts)] = [made._tokens(part) for part in parts]
+        self.segments, self.tree = parts, [0] * leaves + tokens + [0] * (leaves - len(parts))
         for node in range(leaves - 1, 0, -1):
-            made.tree[node] = made.tree[2 * node] + made.tree[2 * node + 1]
-        return made
+            self.tree[node] = self.tree[2 * node] + self.tree[2 * node + 1]
 
     @classmethod
     def restore(cls, text: str, spans: list[int], tree: list[int], encode) -> CountedText:
@@ -69,9 +75,18 @@ class CountedText:
         while last + 1 < len(self.segments) and (not region or region[-1].isspace() or not self.segments[last + 1]):
             last += 1
             region += self.segments[last]
-        self._set(first, region, self._tokens(region))
-        for i in range(first + 1, last + 1):
-            self._set(i, "", 0)
+        # Even parts of one to two segments' length: cut at a fixed length, the rests would become ever more.
+        parts = list(segments(region, -(-len(region) // max(len(region) // SEGMENT, 1))))
+        tokens = [self._tokens(part) for part in parts]
+        unused = last + 1 - first - len(parts)
+        if unused >= 0 and 2 * (self.segments.count("") + unused) <= len(self.segments):
+            for i, part, count in zip(range(first, last + 1), parts + [""] * unused, tokens + [0] * unused):
+                self._set(i, part, count)
+            return
+        leaves = self.tree[len(self.tree) // 2 :]
+        found = [*zip(self.segments[:first], leaves), *zip(parts, tokens), *zip(self.segments[last + 1 :], leaves[last + 1 :])]
+        kept = [(part, count) for part, count in found if part] or [("", 0)]
+        self._plant([part for part, _ in kept], [count for _, count in kept])
 
     def _set(self, i: int, text: str, tokens: int) -> None:
         self.segments[i] = text

@@ -134,6 +134,25 @@ def test_edited_counts_equal_full_recounts():
             assert counted.tree[1] == len(encode(text))
 
 
+def test_segments_stay_short_after_many_edits():
+    encode = encoding(tokenizer_file("byte_bpe_50k.tiktoken")).encode_ordinary
+    rng = random.Random(8)
+    text = "some words of a text. " * 4_500
+    counted = CountedText.count(text, encode)
+    for i in range(3_000):
+        at, removed, inserted = rng.randint(0, len(text)), rng.choice([0, 1, 30]), rng.choice(["", "x", " new words", " "])
+        if i == 1_000:
+            inserted = " a long remark" * 70_000
+        before = counted.encoded
+        counted.edit(at, removed, inserted)
+        text = text[:at] + inserted + text[at + removed :]
+        assert counted.encoded - before < len(inserted) + 5_000
+    assert "".join(counted.segments) == text and counted.tree[1] == len(encode(text))
+    assert max(map(len, counted.segments)) < 1_100 and counted.segments.count("") <= len(counted.segments) / 2
+    counted.edit(0, len(text), "")
+    assert (counted.segments, counted.tree[1]) == ([""], 0)
+
+
 def test_edits_touch_little_of_a_long_text(docs):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     edits = F.array(F.struct(F.lit(50_000).alias("at"), F.lit(3).alias("removed"), F.lit("new ").alias("inserted")))
