@@ -90,10 +90,15 @@ class Scores:
 
     def total(self, places: np.ndarray) -> np.ndarray:
         """Sum of the log frequencies of the entries at ``places``, by language."""
+        return self.tally(places)[0]
+
+    def tally(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """That sum, and how many of the entries occur in each language."""
         sizes = self.starts[places + 1] - self.starts[places]
         ends = np.cumsum(sizes)
         rows = np.arange(sizes.sum()) + np.repeat(self.starts[places] - ends + sizes, sizes)
-        return len(places) * self.floor + np.bincount(self.langs[rows], self.gains[rows], len(self.floor))
+        langs = self.langs[rows]
+        return len(places) * self.floor + np.bincount(langs, self.gains[rows], len(self.floor)), np.bincount(langs, minlength=len(self.floor))
 
 
 class Identifier:
@@ -123,27 +128,32 @@ class Identifier:
                     break
         return place
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its share; ties go to the first in alphabetical order."""
+    def __call__(self, text: str | None) -> tuple[str, float, float]:
+        """Most likely language, its share, and the share of words it knows; ties go to the first in alphabetical order."""
         words = _WORD.findall((text or "").lower())
         if not words or not self.languages:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
+            return UNKNOWN, 0.0, 0.0
+        total, known = np.zeros(len(self.languages)), np.zeros(len(self.languages))
         for low in range(0, len(words), WORDS_AT_ONCE):
             if len(self.unseen) + WORDS_AT_ONCE > len(self.kept):
                 self.unseen.clear()
             places = np.array([self.place(word) for word in words[low : low + WORDS_AT_ONCE]])
-            total += self.words.total(places[places >= 0]) + self.kept[-1 - places[places < 0]].sum(axis=0)
+            logs, hits = self.words.tally(places[places >= 0])
+            total += logs + self.kept[-1 - places[places < 0]].sum(axis=0)
+            known += hits
         mean = total * (min(len(words), WORDS_THAT_COUNT) / len(words))
         share = np.exp(mean - mean.max())
         best = int(share.argmax())
-        return self.languages[best], float(share[best] / share.sum())
+        return self.languages[best], float(share[best] / share.sum()), float(known[best] / len(words))
 
 
 def identify(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole text alone.
+    """Add ``lang_pred``, ``score`` and ``known_words`` (0 to 1) to every row, from its whole text alone.
 
-    A missing text, or one without a letter, is ``und`` with score zero.
+    ``score`` compares the learned languages with each other; ``known_words``, the
+    share of the text's words that the predicted language's sample held, tells
+    whether the text is in any of them.
+    A missing text, or one without a letter, is ``und`` with zeros.
     Columns that already bear the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -152,9 +162,10 @@ def identify(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
         predict = Identifier(shared.value)
         for batch in batches:
             found = [predict(value.as_py()) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*found), (pa.string(), pa.float64())))], ["row", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*found), (pa.string(), pa.float64(), pa.float64())))], ["row", *made])
 
-    rest = [F.col(f"`{name}`") for name in docs.columns if name not in ("lang_pred", "score")]
+    made = ("lang_pred", "score", "known_words")
+    rest = [F.col(f"`{name}`") for name in docs.columns if name not in made]
     rows = docs.select(F.struct(*rest).alias("row"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double").select("row.*", "lang_pred", "score")
+    return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double, known_words double").select("row.*", *made)
