@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, root)`` and returns what it keeps.  All but the
 last return the columns they were given, so stages can be left out or reordered:
 
-1. ``language``: documents without a recognisable language go.
+1. ``language``: documents in none of the labelled languages go.
 2. ``quality``: documents unlike the trusted ones of their language go.
 3. ``exact_dedup``: of equal texts one stays.
 4. ``near_dedup``: of each group of near copies one stays.
@@ -23,12 +23,15 @@ from teamlens.llm.storage import stored
 from teamlens.llm.words import tokenizer_file
 
 LEAST_LANGUAGE_SCORE = 0.5
+# Texts know fewer of their words in a language that isn't theirs.
+LEAST_KNOWN_WORDS = 0.5
 
 
 def language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     model = language_id.train(docs)
     found = language_id.identify(docs.select(F.struct("*").alias("row")), model, "row.text")
-    return found.where((found.lang_pred != language_id.UNKNOWN) & (found.score >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    recognised = (found.lang_pred != language_id.UNKNOWN) & (found.score >= LEAST_LANGUAGE_SCORE) & (found.known_words >= LEAST_KNOWN_WORDS)
+    return found.where(recognised).select("row.*")
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
