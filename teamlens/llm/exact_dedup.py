@@ -20,6 +20,7 @@ counts as empty.  Of equal texts the row with the largest ``doc_id`` stays
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -65,23 +66,25 @@ def _dealt(texts: DataFrame) -> DataFrame:
     return digits.repartition("digits").sortWithinPartitions("digits").select("digits", *texts.columns)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """Rows of ``_dealt`` run by run of equal digits, without holding a whole partition."""
+def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of ``_dealt`` about a batch at a time, those with equal digits always together."""
     held: list[pa.RecordBatch] = []
-    last = None
     for batch in batches:
-        digits = batch.column(0).to_pylist()
-        start = 0
-        for i, now in enumerate(digits):
-            if now != last:
-                if i > start:
-                    held.append(batch.slice(start, i - start))
-                if held:
-                    yield held
-                held, start, last = [], i, now
+        if not batch.num_rows:
+            continue
+        digits = batch.column(0)
+        last = digits[-1]
+        # Rows are sorted, so those that may go on in the next batch are at the end.
+        start = bisect_left(range(len(digits)), True, key=lambda i: digits[i] == last)
+        ended = start > 0 or (held and held[-1].column(0)[-1] != last)
+        if start:
+            held.append(batch.slice(0, start))
+        if ended:
+            yield pa.Table.from_batches(held)
+            held = []
         held.append(batch.slice(start))
     if held:
-        yield held
+        yield pa.Table.from_batches(held)
 
 
 def find_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -103,8 +106,8 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary()))], ["doc_id", "part", "text_sha256", "size", "text"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches):
-            rows = pa.Table.from_batches(run).to_pydict()
+        for block in whole_runs(batches):
+            rows = block.drop_columns("digits").to_pydict()
             found = []
             for group in equal_texts(rows["text"]):
                 top = _largest(rows["doc_id"], group)
@@ -135,8 +138,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
             yield from unique(iter([pa.RecordBatch.from_arrays([batch.column(0), texts, batch.column(2)], ["doc_id", "text", "row"])]), 0, 1)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches):
-            rows = pa.Table.from_batches(run).combine_chunks().to_batches()
+        for block in whole_runs(batches):
+            rows = block.combine_chunks().to_batches()
             yield from (part.select(["row"]) for part in unique(iter(rows), 1, 2))
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"), F.struct("*").alias("row"))

@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from teamlens.llm.exact_dedup import drop_exact_duplicates, equal_texts, find_exact_duplicates
+from teamlens.llm.exact_dedup import drop_exact_duplicates, equal_texts, find_exact_duplicates, whole_runs
 from teamlens.llm.simhash import GrayIndex, drop_near_duplicates, find_near_duplicates, fingerprint, merge_links
 
 
@@ -38,6 +39,15 @@ def test_equal_texts_with_shared_openings():
     assert sorted(map(sorted, equal_texts(texts))) == [[0, 8], [1], [2, 4], [3], [5, 7], [6], [9], [10]]
 
 
+def test_runs_stay_whole_and_share_blocks():
+    digits = sorted([*range(1000), *[300] * 450, 999])
+    batches = [pa.RecordBatch.from_pydict({"digits": digits[i : i + 100]}) for i in range(0, len(digits), 100)]
+    blocks = [block.column(0).to_pylist() for block in whole_runs(iter(batches))]
+    assert sum(blocks, []) == digits
+    assert all(a[-1] != b[0] for a, b in zip(blocks, blocks[1:]))
+    assert len(blocks) <= len(batches) + 1
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", folded(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
