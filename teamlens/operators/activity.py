@@ -9,6 +9,7 @@ has.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil, log2
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,10 +85,13 @@ def approx_weekly_active_members(stg_rsvps: DataFrame, rsd: float = APPROX_RSD)
 
 
 def approx_distinct_invitees_per_event(stg_rsvps: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct memberships invited per event; sketches merge map-side for a hot event."""
-    return stg_rsvps.groupBy("event_id").agg(
-        F.approx_count_distinct("membership_id", rsd).alias("invitees_est")
-    )
+    """Estimated distinct memberships invited per event; sketches merge map-side for a hot event.
+
+    Most events have few invitees, so their sketches start small and grow with them.
+    """
+    lg_registers = ceil(2 * log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg("membership_id", lg_registers)
+    return stg_rsvps.groupBy("event_id").agg(F.hll_sketch_estimate(sketch).alias("invitees_est"))
 
 
 def first_weeks(stg_rsvps: DataFrame) -> DataFrame:

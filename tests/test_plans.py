@@ -81,3 +81,8 @@ def test_hot_event_is_split_by_skew_join_handling(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_sketches_of_small_events_are_small(spark, sf001):
+    text = plan(JOBS["approx_distinct_invitees_per_event"](spark, sf001))
+    assert "ObjectHashAggregate" in text and "approx_count_distinct" not in text
