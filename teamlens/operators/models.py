@@ -34,32 +34,34 @@ def invitation_features(answers: DataFrame, stg_events: DataFrame, stg_teams: Da
     """Answers with the host team's activity and country, the event's weekday and ``lead_hours``.
 
     ``answers`` needs ``event_id``, ``membership_id`` and ``reference_time``
-    (epoch seconds the lead is measured from).
+    (epoch seconds the lead is measured from).  Events meet their teams first, so
+    the answers are shuffled for one join only.
     """
+    hosts = event_hosts(stg_events).join(team_profile(stg_teams), "team_id", "left")
     return (
-        answers.join(event_hosts(stg_events), "event_id")
-        .join(team_profile(stg_teams), "team_id", "left")
+        answers.join(hosts, "event_id")
         .withColumn("lead_hours", (F.col("event_start") - F.col("reference_time")) / F.lit(3600.0))
         .withColumn("weekday", F.dayofweek(utc_date(F.col("event_start"))).cast("string"))
         .fillna({"team_activity": "(none)", "country_code": "(none)"})
     )
 
 
+CATEGORICAL = ["team_activity", "country_code", "weekday"]
+
+
 def acceptance_pipeline() -> Pipeline:
-    categorical = ["team_activity", "country_code", "weekday"]
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep") for c in categorical
-    ]
+    indexes = [f"{c}_index" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=indexes, handleInvalid="keep")
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_index" for c in categorical],
-        outputCols=[f"{c}_vector" for c in categorical],
+        inputCols=indexes,
+        outputCols=[f"{c}_vector" for c in CATEGORICAL],
         handleInvalid="keep",
     )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vector" for c in categorical] + ["lead_hours"], outputCol="features"
+        inputCols=[f"{c}_vector" for c in CATEGORICAL] + ["lead_hours"], outputCol="features"
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def answered_examples(
@@ -80,7 +82,12 @@ def answered_examples(
 
 
 def fit_acceptance_model(examples: DataFrame) -> PipelineModel:
-    return acceptance_pipeline().fit(examples)
+    """The model fitted to ``examples``, which are worked out once and kept while its stages go through them."""
+    kept = examples.select(*CATEGORICAL, "lead_hours", "label").persist()
+    try:
+        return acceptance_pipeline().fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def known_answers(stg_rsvps: DataFrame, end: int) -> DataFrame:

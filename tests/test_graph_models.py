@@ -64,6 +64,22 @@ def test_acceptance_model_beats_chance_on_held_out_answers(spark, sf001):
     assert auc > 0.55
 
 
+def test_acceptance_model_works_its_examples_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up answers.
+    columns = "team_activity string, country_code string, weekday string, lead_hours double, label double"
+    rows = [(f"a{i % 3}", f"c{i % 2}", str(i % 7 + 1), float(i % 50), float(i % 50 < 20)) for i in range(200)]
+    model = models.fit_acceptance_model(spark.createDataFrame(rows, columns).mapInArrow(counted, columns))
+    assert model.transform(spark.createDataFrame(rows, columns)).where("prediction = label").count() > 150
+    assert seen.value == 200
+
+
 def test_holt_forecast_tracks_a_linear_series():
     series = np.arange(10, 40, dtype=float)
     forecast = models.holt_forecaster(3, alpha=0.9, beta=0.9)(series)
