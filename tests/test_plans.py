@@ -1,5 +1,7 @@
 """Plan shape: filters reach the scan, the lookup is broadcast, no Python or Cartesian steps."""
 
+import re
+
 import pytest
 
 from teamlens.plans.catalog import JOBS
@@ -86,3 +88,9 @@ def test_hot_event_is_split_by_skew_join_handling(spark):
 def test_sketches_of_small_events_are_small(spark, sf001):
     text = plan(JOBS["approx_distinct_invitees_per_event"](spark, sf001))
     assert "ObjectHashAggregate" in text and "approx_count_distinct" not in text
+
+
+def test_answers_are_shuffled_by_their_id_once(spark, sf001):
+    text = plan(JOBS["invitation_answer_speed"](spark, sf001))
+    assert "hashpartitioning(event_rsvp_id#" in text
+    assert not re.search(r"hashpartitioning\(event_rsvp_id#\w+, (event|team)_id#", text)
