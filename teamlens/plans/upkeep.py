@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teamlens.config import apply_session_defaults, store_root
 from teamlens.operators import repair
-from teamlens.operators.loads import changed_records
 from teamlens.schemas import ENTITY_TABLES
 from teamlens.sources.raw import read_raw_table, table_path
 from teamlens.sources.store import TableStore
@@ -64,18 +63,25 @@ class RecordHistory:
         day = date.isoformat()
         if self.store.has_tag(self.current, day):
             return
-        key, *_ = load.columns
-        new = load.where(F.col(key).isNotNull()).distinct()
-        begun = F.lit(date).alias("valid_from")
+        key, *_ = columns = load.columns
+        new = load.where(F.col(key).isNotNull())
         if not self.store.exists(self.current):
-            self.store.write(self.current, new.select("*", begun), tag=day)
+            self.store.write(self.current, new.distinct().withColumn("valid_from", F.lit(date)), tag=day)
             return
-        old = self.store.read(self.current)
-        changed = changed_records(old.select(*load.columns), new, key).select(F.col("record_id").alias(key))
-        if not self.store.has_tag(self.past, day):
-            self.store.write(self.past, old.join(changed, key, "left_semi").select("*", F.lit(date).alias("valid_to")), tag=day)
-        kept = old.join(changed, key, "left_anti")
-        self.store.write(self.current, kept.unionByName(new.join(changed, key, "left_semi").select("*", begun)), tag=day)
+        old = self.store.read(self.current).withColumn("loaded", F.lit(False))
+        both = old.unionByName(new.withColumns({"valid_from": F.lit(None).cast("date"), "loaded": F.lit(True)}))
+        # Sent to their record's task once, rows meet their equals and then the record's other rows there.
+        rows = both.repartition(key).groupBy(*columns).agg(F.max("valid_from").alias("valid_from"), F.max("loaded").alias("loaded"))
+        lasts = F.min(F.col("loaded") & F.col("valid_from").isNotNull()).over(Window.partitionBy(key))
+        rows = rows.withColumn("lasts", lasts).persist()
+        try:
+            if not self.store.has_tag(self.past, day):
+                ended = rows.where("valid_from IS NOT NULL AND NOT lasts")
+                self.store.write(self.past, ended.select(*columns, "valid_from", F.lit(date).alias("valid_to")), tag=day)
+            begun = F.when(F.col("lasts"), F.col("valid_from")).otherwise(F.lit(date)).alias("valid_from")
+            self.store.write(self.current, rows.where("loaded").select(*columns, begun), tag=day)
+        finally:
+            rows.unpersist()
 
     def rows(self) -> DataFrame:
         """The rows of all states, with ``valid_from`` and ``valid_to`` (NULL while a state lasts)."""

@@ -54,3 +54,19 @@ def test_history_of_records(spark, monkeypatch):
     history.take_in(spark.createDataFrame(loads[-1], "k string, v int"), days[-1])
     assert {tuple(r) for r in history.states().collect()} == want
     assert {r.v for r in history.rows().where((F.col("k") == "a") & (F.col("valid_from") == days[0])).collect()} == {1, 2}
+
+
+def test_a_load_is_worked_out_once(spark):
+    history = upkeep.RecordHistory(TableStore(spark, tempfile.mkdtemp(prefix="teamlens-history-")), "t")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    for month, changed in ((1, 0), (2, 40)):
+        load = spark.range(100).selectExpr("CAST(id AS string) AS k", f"IF(id < {changed}, 'new', 'old') AS v")
+        history.take_in(load.mapInPandas(count, load.schema), dt.date(2024, month, 1))
+    assert seen.value == 200
+    assert history.states().count() == 140 and history.states().where("valid_to IS NULL").count() == 100
