@@ -21,11 +21,7 @@ def merge_rsvp_batch(store: TableStore, table: str, staged_batch: DataFrame) ->
     changes nothing.
     """
     stored = KeyedTable(store, table, ["event_rsvp_id"])
-    stored.finish()
-    latest = answers.latest_by_rsvp_id(staged_batch)
-    if stored.exists():
-        latest = answers.upsert_event_rsvps(stored.matching(latest), latest)
-    stored.upsert(latest)
+    stored.merge(staged_batch.select(*answers.RSVP_COLUMNS), answers.latest_by_rsvp_id)
     return stored.read()
 
 

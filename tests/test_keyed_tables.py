@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from teamlens.plans.incremental import merge_rsvp_batch
 from teamlens.sources.keyed import KeyedTable
 from teamlens.sources.store import TableStore
 
@@ -44,3 +45,23 @@ def test_an_update_stopped_halfway_is_finished_by_the_next(spark, table, monkeyp
     assert reopened.has_batch("stopped") and reopened.read().where("v = 'stored'").count() == 0
     reopened.upsert(rows(spark, (8, "mon", "next")), "next")
     assert {r.k: r.v for r in reopened.read().where("v <> 'old'").collect()} == {7: "stored", 8: "next"}
+
+
+def test_merged_rows_are_worked_out_once(spark):
+    table = KeyedTable(TableStore(spark, tempfile.mkdtemp(prefix="teamlens-keyed-")), "answers", ["event_rsvp_id"])
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def staged(first, last, time):
+        ids = spark.range(first, last).selectExpr("CAST(id AS string) AS event_rsvp_id", "'e' AS event_id", "'m' AS membership_id", "1 AS rsvp_status", f"{time}L AS responded_at")
+        return ids.mapInPandas(count, ids.schema)
+
+    merge_rsvp_batch(table.store, "answers", staged(0, 100, 5))
+    merge_rsvp_batch(table.store, "answers", staged(50, 150, 7))
+    assert seen.value == 200
+    merged = merge_rsvp_batch(table.store, "answers", staged(90, 110, 6))
+    assert {int(r.event_rsvp_id): r.responded_at for r in merged.collect()} == {i: 5 if i < 50 else 7 for i in range(150)}
