@@ -28,23 +28,31 @@ def erase_people(store: TableStore, people: DataFrame) -> DataFrame:
     found through it, so a run after a stop still finds what is left to remove.
     Tables that other jobs derived from these must be built again.
     """
-    members = memberships_of(store.read("person_memberships"), people).select("membership_id").distinct()
-    answers = store.read("event_rsvps").join(members, "membership_id", "left_semi").select("event_rsvp_id").distinct()
+    asking = people.select("person_id").distinct().persist()
+    members = memberships_of(store.read("person_memberships"), asking).select("membership_id").distinct().persist()
+    answers = store.read("event_rsvps").join(members, "membership_id", "left_semi").select("event_rsvp_id").distinct().persist()
     steps = [
         ("invitation_sends", "event_rsvp_id", answers),
         ("event_rsvps", "membership_id", members),
         ("stg_event_rsvps", "membership_id", members),
         ("memberships", "membership_id", members),
         ("stg_memberships", "membership_id", members),
-        ("person_memberships", "person_id", people.select("person_id").distinct()),
+        ("person_memberships", "person_id", asking),
     ]
     report = []
-    for table, key, gone in steps:
-        rows = store.read(table)
-        total = rows.count()
-        left = store.write_and_read(table, rows.join(gone, key, "left_anti").select(*rows.columns)).count()
-        store.empty_superseded(table)
-        report.append((table, total - left, left))
+    try:
+        # Once counted, their sizes are known, so few ids are sent to the tables instead of shuffling these.
+        for ids in (asking, members, answers):
+            ids.count()
+        for table, key, gone in steps:
+            rows = store.read(table)
+            total = rows.count()
+            left = store.write_and_read(table, rows.join(gone, key, "left_anti").select(*rows.columns)).count()
+            store.empty_superseded(table)
+            report.append((table, total - left, left))
+    finally:
+        for ids in (asking, members, answers):
+            ids.unpersist()
     return store.spark.createDataFrame(report, ERASED_SCHEMA)
 
 

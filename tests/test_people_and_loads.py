@@ -54,6 +54,19 @@ def test_erased_people_are_in_no_version(spark, store, tables):
     assert {r.rows_removed for r in privacy.erase_people(store, people(spark, 1, 2)).collect()} == {0}
 
 
+def test_people_to_erase_are_worked_out_once(spark, store):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    asking = people(spark, 1, 2)
+    assert sum(r.rows_removed for r in privacy.erase_people(store, asking.mapInPandas(count, asking.schema)).collect()) == 27
+    assert seen.value == 2
+
+
 def test_erasure_goes_on_after_a_stop(spark, store, monkeypatch):
     replace = TableStore.write_and_read
 
