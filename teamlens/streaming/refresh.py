@@ -1,9 +1,10 @@
 """All staged tables and metrics kept current while the four entity tables stream in.
 
-Parents and children may arrive in any order: Spark's stream-to-stream joins keep
-every row in their state and emit a pair when its second row arrives.  Each pair
-of rows is emitted once, so repeated rows have the effect that they have in a
-full refresh.  Metrics are stored as counts to which every batch adds its own.
+Parents and children may arrive in any order, and take effect when the last of
+them has arrived.  Each combination of rows does so once, so repeated rows have the
+effect that they have in a full refresh.  RSVPs, by far the most rows, wait in a
+stored table; events wait for their teams in the state of a stream-to-stream join.
+Metrics are stored as counts to which every batch adds its own.
 
 Every table update carries the number of its batch and is made once, so a restart
 from the checkpoints neither loses nor repeats rows.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,11 +40,36 @@ def join_arriving(children: DataFrame, parents: DataFrame, key: str, child_id: s
     return spread.join(copies, [key, "_part"]).drop("_part")
 
 
-def staged_when_complete(rsvps: DataFrame, stg_events: DataFrame, stg_memberships: DataFrame) -> DataFrame:
-    """Streamed raw RSVPs, staged as soon as their event and their membership have arrived."""
-    valid = rsvps.where(staging.rsvp_row_valid()).select(*staging.staged_rsvp_columns())
-    known = join_arriving(valid, stg_events.select("event_id"), "event_id", "event_rsvp_id")
-    return known.join(stg_memberships.select("membership_id"), "membership_id").select(*valid.columns)
+def arrivals(rsvps: DataFrame, stg_events: DataFrame, stg_memberships: DataFrame) -> DataFrame:
+    """Valid RSVPs and the ids of staged events and memberships as one stream, told apart by ``kind``."""
+    valid = rsvps.where(staging.rsvp_row_valid()).select(*staging.staged_rsvp_columns(), F.lit("rsvp").alias("kind"))
+    events = stg_events.select("event_id", F.lit("event").alias("kind"))
+    members = stg_memberships.select("membership_id", F.lit("membership").alias("kind"))
+    return valid.unionByName(events, allowMissingColumns=True).unionByName(members, allowMissingColumns=True)
+
+
+def newly_complete(arrived: DataFrame, batch_id: int) -> DataFrame | None:
+    """RSVPs whose event and membership are both known since this batch, if there are any such candidates.
+
+    ``arrived`` holds :func:`arrivals` by ``batch``.  Later batches are left out, so
+    a repeated batch gives the same rows.
+    """
+    new, old = F.col("batch") == batch_id, F.col("batch") < batch_id
+
+    def of(kind: str, when: Column, *columns: str) -> DataFrame:
+        return arrived.where((F.col("kind") == kind) & when).select(*columns)
+
+    columns = STAGED_SCHEMAS["stg_event_rsvps"].names
+    parts = [
+        [of("rsvp", rsvp, *columns), of("event", event, "event_id"), of("membership", member, "membership_id")]
+        for rsvp, event, member in ((new, new | old, new | old), (old, new, new | old), (old, old, new))
+    ]
+    complete = [
+        rsvps.join(events, "event_id").join(members, "membership_id").select(*columns)
+        for rsvps, events, members in parts
+        if not (rsvps.isEmpty() or events.isEmpty() or members.isEmpty())
+    ]
+    return union_all(complete) if complete else None
 
 
 def week_counts(member_weeks: DataFrame, sign: int) -> DataFrame:
@@ -66,24 +92,27 @@ class StreamedTables:
         self.active = KeyedTable(store, "daily_active_teams", ["event_date"], buckets=1)
         self.regions = KeyedTable(store, "events_per_region", ["country_code"], buckets=1)
 
-    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to a staged table; a repeated batch replaces its own rows."""
-        numbered = rows.withColumn("batch", F.lit(batch_id))
-        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.store.table_dir(name))
+    def append(self, name: str, rows: DataFrame, batch_id: int, *parts: str) -> DataFrame:
+        """Add a batch's rows to a table and return the table; a repeated batch replaces its own rows."""
+        numbered, path = rows.withColumn("batch", F.lit(batch_id)), self.store.table_dir(name)
+        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", *parts).parquet(path)
+        return self.spark.read.schema(numbered.schema).parquet(path)
+
+    def add_arrived(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch of :func:`arrivals`, and stage the RSVPs that it completes."""
+        staged = newly_complete(self.append("arrived", rows, batch_id, "kind"), batch_id)
+        if staged is not None:
+            self.add_rsvps(staged, batch_id)
 
     def add_rsvps(self, staged: DataFrame, batch_id: int) -> None:
         """Store newly staged RSVPs and add them to the three metrics they change."""
         name = f"{batch_id:012d}"
-        staged.persist()
-        try:
-            self.append("stg_event_rsvps", staged, batch_id)
-            counts = metrics.rsvp_summary(staged).persist()
-            self.summary.add(counts, name)
-            self.days.add(counts.drop("event_id"), name)
-            counts.unpersist()
-            self._add_weeks(staged, name)
-        finally:
-            staged.unpersist()
+        staged = self.append("stg_event_rsvps", staged, batch_id).where(F.col("batch") == batch_id).drop("batch")
+        counts = metrics.rsvp_summary(staged).persist()
+        self.summary.add(counts, name)
+        self.days.add(counts.drop("event_id"), name)
+        counts.unpersist()
+        self._add_weeks(staged, name)
 
     def _add_weeks(self, staged: DataFrame, name: str) -> None:
         """Add a batch to the members' weeks, and to the weekly counts what that changes.
@@ -159,7 +188,7 @@ def start_refresh(streams: dict[str, DataFrame], country_codes: DataFrame, table
         start("stg_teams", teams, append("stg_teams")),
         start("stg_memberships", members, append("stg_memberships")),
         start("stg_events", events, append("stg_events")),
-        start("stg_event_rsvps", staged_when_complete(streams["event_rsvps"], events, members), tables.add_rsvps),
+        start("stg_event_rsvps", arrivals(streams["event_rsvps"], events, members), tables.add_arrived),
         start("events_per_region", join_arriving(events.select("team_id", "event_id"), hosts, "team_id", "event_id"), tables.add_hosted),
         start_daily_active_teams(streams["team_events"], tables.active, f"{checkpoints}/daily_active_teams", **trigger),
     ]

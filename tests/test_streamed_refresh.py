@@ -1,6 +1,7 @@
 """All tables kept from streams equal the full refresh, whatever arrives first."""
 
 import tempfile
+from pathlib import Path
 
 from teamlens.plans.inputs import Inputs, resolve_as_of
 from teamlens.plans.checks import metric_tables
@@ -35,6 +36,7 @@ def test_rows_take_effect_once_what_they_refer_to_has_arrived(spark, odd):
     assert tables.as_of == resolve_as_of(spark, "2024-06-30")
     assert_equal_to_refresh(inp, tables)
     assert tables.read("stg_event_rsvps").count() > 0
+    assert not Path(f"{folder}/work/_checkpoints/stg_event_rsvps/state").exists(), "RSVPs wait in a table, not in a join's state"
     before = tables.store.versions("rsvp_summary__changes")
     tables = maintain_all_tables(spark, odd, sources, f"{folder}/work", "2024-06-30")
     assert tables.store.versions("rsvp_summary__changes") == before
