@@ -5,6 +5,8 @@ import re
 import pytest
 
 from teamlens.plans.catalog import JOBS
+from teamlens.streaming.jobs import settings
+from teamlens.streaming.rsvps import route_rsvps, rows_per_key
 
 PLAIN = [
     "daily_active_teams", "rsvp_summary", "attendance_rate_30_days", "new_vs_returning_members",
@@ -94,3 +96,23 @@ def test_answers_are_shuffled_by_their_id_once(spark, sf001):
     text = plan(JOBS["invitation_answer_speed"](spark, sf001))
     assert "hashpartitioning(event_rsvp_id#" in text
     assert not re.search(r"hashpartitioning\(event_rsvp_id#\w+, (event|team)_id#", text)
+
+
+def test_streams_spread_a_busy_event_and_shuffle_only_rsvps(spark):
+    """A stream's plan is not adaptive, so one event's RSVPs must be spread by the join itself."""
+    raw = spark.range(200).selectExpr(
+        "cast(id as string) as event_rsvp_id", "'busy' as event_id", "cast(id as string) as membership_id", "1 as rsvp_status", "cast(null as timestamp) as responded_at")
+    with settings(spark, {
+        "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }):
+        events = rows_per_key(spark.createDataFrame([("busy",), ("busy",)], "event_id string"), "event_id", "_event_rows").persist()
+        members = rows_per_key(raw.where("event_rsvp_id < '5'"), "membership_id", "_member_rows").persist()
+        routed = route_rsvps(raw, events, members)
+        counts = {(r["route"], r["reason"]): r["count"] for r in routed.groupBy("route", "reason").count().collect()}
+        plan = re.sub(r"\n *\+- InMemoryRelation.*?(?=\n *:|\Z)", "", routed._jdf.queryExecution().executedPlan().toString(), flags=re.DOTALL)
+        events.unpersist(), members.unpersist()
+    known = sum(str(i) < "5" for i in range(200))
+    assert counts == {("staged", None): 2 * known, ("quarantine", "unknown_membership"): 200 - known}
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (\w+)#", plan)
+    assert sorted(shuffled_by) == [("event_id", "_part"), ("membership_id", "_part")]
